@@ -203,3 +203,259 @@ def text_file_checks(spark: SparkSession, folder: str) -> DataFrame:
 def done_set(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that already have extracted text, per source."""
     return text_ops.done_set(tables.text_files(spark, folder))
+
+
+def quarantine_names(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct quarantined names with their entry counts."""
+    from doccorpus.operators.logs import quarantine_names as names
+
+    return names(tables.quarantine_log(spark, folder))
+
+
+def error_log_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed id, path, name and first error line of every error-log row."""
+    from doccorpus.operators.logs import error_log_parse as parse
+
+    return parse(tables.error_log(spark, folder))
+
+
+def entity_count_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Server row counts per id range against the distinct ids listed in the archive."""
+    from doccorpus.operators.logs import entity_count_check as check
+
+    return check(tables.entity_counts(spark, folder), tables.odata_pages(spark, folder))
+
+
+def words_by_term(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and bytes of extracted text per source and the term of the listing record it came from."""
+    from doccorpus.functions.paths import strip_txt
+    from doccorpus.functions.text import utf8_bytes, word_count
+
+    terms = listing_ops.first_term_by_name(listing_ops.listing(tables.odata_pages(spark, folder)))
+    texts = tables.text_files(spark, folder).select(
+        "source",
+        strip_txt("file_name").alias("doc_name"),
+        utf8_bytes("content").alias("n_bytes"),
+        word_count("content").cast("bigint").alias("n_words"),
+    )
+    return (
+        texts.join(terms, ["source", "doc_name"], "left")
+        .groupBy("source", "term")
+        .agg(
+            F.count(F.lit(1)).alias("n_files"),
+            F.sum("n_bytes").cast("bigint").alias("n_bytes"),
+            F.sum("n_words").cast("bigint").alias("n_words"),
+        )
+    )
+
+
+def ingest_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed Word documents per source and term, and how many already have text."""
+    flat = listing_ops.word_records(listing_ops.listing(tables.odata_pages(spark, folder)))
+    docs = listing_ops.first_term_by_name(flat)
+    done = text_ops.done_names(tables.text_files(spark, folder)).distinct().withColumn("_done", F.lit(1))
+    joined = docs.join(done, ["source", "doc_name"], "left")
+    agg = joined.groupBy("source", "term").agg(
+        F.count(F.lit(1)).alias("n_word_docs"), F.count("_done").alias("n_done")
+    )
+    return agg.withColumn("coverage", (F.col("n_done") / F.col("n_word_docs")).cast("double"))
+
+
+# -- triage ---------------------------------------------------------------------------------------
+
+
+def _decided(spark: SparkSession, folder: str, keep_empty_pages: bool = False) -> DataFrame:
+    from doccorpus.operators.triage import triage
+
+    flat = listing_ops.listing(tables.odata_pages(spark, folder), keep_empty_pages=keep_empty_pages)
+    done = text_ops.done_names(tables.text_files(spark, folder))
+    return triage(flat, done, tables.quarantine_log(spark, folder))
+
+
+def triage_decisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Skip-or-process decision of every listed record, first matching reason winning."""
+    return _decided(spark, folder).select("page_id", "pos", "source", "doc_name", "decision")
+
+
+def pending_docs(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents the next ingest run must fetch, once each."""
+    from doccorpus.operators.triage import pending
+
+    return pending(_decided(spark, folder))
+
+
+def page_counters(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per decision on each valid listing page."""
+    from doccorpus.operators.triage import page_counters as counters
+
+    return counters(_decided(spark, folder, keep_empty_pages=True))
+
+
+def triage_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records per decision for each source over the whole archive."""
+    from doccorpus.operators.triage import triage_summary as summary
+
+    return summary(_decided(spark, folder))
+
+
+def refetch_candidates(spark: SparkSession, folder: str) -> DataFrame:
+    """Pending documents that were fetched before without leaving text."""
+    from doccorpus.operators.triage import pending, refetch_candidates as candidates
+
+    return candidates(pending(_decided(spark, folder)), tables.raw_docs(spark, folder))
+
+
+# -- fetches and extraction -----------------------------------------------------------------------
+
+
+def fetch_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transport result of every fetch attempt."""
+    from doccorpus.operators.logs import fetch_outcomes as outcomes
+
+    return outcomes(tables.raw_docs(spark, folder))
+
+
+def latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored original per source and base name; the originals are written by base name too."""
+    from doccorpus.operators.logs import latest_fetch as latest
+    from doccorpus.session import work_dir
+    from doccorpus.sources.files import write_named_files
+
+    raw = tables.raw_docs(spark, folder)
+    chosen = latest(raw)
+    out = work_dir(spark, "originals")
+    originals = raw.join(chosen.select("fetch_id"), "fetch_id", "left_semi").select(
+        F.concat_ws("/", "source", F.substring_index("file_path", "/", -1)).alias("rel_path"), "content"
+    )
+    write_named_files(originals, out)
+    return chosen
+
+
+def _extracted(spark: SparkSession, folder: str) -> DataFrame:
+    from doccorpus.operators.extraction import extracted_fetches
+
+    return extracted_fetches(tables.raw_docs(spark, folder))
+
+
+def content_kinds(spark: SparkSession, folder: str) -> DataFrame:
+    """Kind of the bytes of each successful fetch; unreadable names are quarantined."""
+    from doccorpus.operators import extraction as ex
+    from doccorpus.session import work_dir
+
+    extracted = _extracted(spark, folder)
+    out = work_dir(spark, "content_kinds")
+    extracted.filter(F.col("kind").isin("empty", "other")).select("doc_name").distinct().write.parquet(
+        f"{out}/quarantine"
+    )
+    return ex.content_kinds(extracted)
+
+
+def extract_docx_body(spark: SparkSession, folder: str) -> DataFrame:
+    """Body text of every fetched Word package, paragraph by paragraph."""
+    from doccorpus.operators.extraction import docx_body
+
+    return docx_body(_extracted(spark, folder))
+
+
+def extract_docx_text_boxes(spark: SparkSession, folder: str) -> DataFrame:
+    """Text boxes of every fetched Word package."""
+    from doccorpus.operators.extraction import docx_text_boxes
+
+    return docx_text_boxes(_extracted(spark, folder))
+
+
+def docx_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Assembled text of every fetched Word package, with its blank flag and measures."""
+    from doccorpus.operators.extraction import docx_texts as texts
+
+    return texts(_extracted(spark, folder))
+
+
+def extract_doc_legacy(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every fetched legacy binary Word document."""
+    from doccorpus.operators.extraction import legacy_texts
+
+    return legacy_texts(_extracted(spark, folder))
+
+
+def document_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts table of every successful fetch; texts and quarantine names are written."""
+    from doccorpus.operators import extraction as ex
+    from doccorpus.session import work_dir
+    from doccorpus.sources.files import write_named_files
+
+    out = work_dir(spark, "document_extraction")
+    ex.document_extraction(_extracted(spark, folder)).write.parquet(f"{out}/texts")
+    result = spark.read.parquet(f"{out}/texts")
+    stored = result.filter(F.col("outcome") == "extracted").select(
+        F.concat_ws("/", "source", F.concat("doc_name", F.lit(".txt"))).alias("rel_path"), F.col("text").alias("content")
+    )
+    write_named_files(stored, f"{out}/files")
+    result.filter(F.col("outcome") == "corrupt").select("doc_name").distinct().write.parquet(f"{out}/quarantine")
+    return result
+
+
+def text_store(spark: SparkSession, folder: str) -> DataFrame:
+    """One current text per source and document name, written as text files."""
+    from doccorpus.operators import extraction as ex
+    from doccorpus.session import work_dir
+    from doccorpus.sources.files import write_named_files
+
+    out = work_dir(spark, "text_store")
+    ex.text_store(_extracted(spark, folder)).write.parquet(f"{out}/table")
+    store = spark.read.parquet(f"{out}/table")
+    write_named_files(ex.text_files_out(store), f"{out}/files")
+    return store
+
+
+def text_store_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Newly extracted texts merged into the existing text store."""
+    from doccorpus.operators import extraction as ex
+    from doccorpus.session import work_dir
+
+    out = work_dir(spark, "text_store_merge")
+    merged = ex.merge_text_store(tables.text_files(spark, folder), ex.text_store(_extracted(spark, folder)))
+    merged.write.partitionBy("source").parquet(f"{out}/merged")
+    return spark.read.parquet(f"{out}/merged").select("source", "file_name", "action", "n_bytes")
+
+
+# -- crawl chains and metadata --------------------------------------------------------------------
+
+
+def crawl_chain_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Head and depth of every requested listing page in its crawl chain."""
+    from doccorpus.operators.chains import chain_nodes, chain_order
+
+    return chain_order(chain_nodes(tables.odata_pages(spark, folder)))
+
+
+def resume_cursors(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each crawl chain must restart; saved for the next crawl."""
+    from doccorpus.operators.chains import chain_nodes, chain_order, resume_cursors as resume
+    from doccorpus.session import work_dir
+
+    out = work_dir(spark, "resume_cursors")
+    resume(chain_order(chain_nodes(tables.odata_pages(spark, folder)))).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def _metadata(spark: SparkSession, folder: str, entity: str) -> DataFrame:
+    from doccorpus.operators.metadata import metadata_table
+    from doccorpus.session import work_dir
+    from doccorpus.sources.files import write_named_files
+
+    pages = tables.meta_pages(spark, folder)
+    out = work_dir(spark, f"metadata_{entity}")
+    write_named_files(page_ops.export_pages(pages, "meta_pages", out), f"{out}/pages")
+    metadata_table(pages, entity).write.parquet(f"{out}/{entity}")
+    return spark.read.parquet(f"{out}/{entity}")
+
+
+def metadata_ingest_plenum(spark: SparkSession, folder: str) -> DataFrame:
+    """Current table of plenum sessions from the metadata archive."""
+    return _metadata(spark, folder, "PlenumSession")
+
+
+def metadata_ingest_committees(spark: SparkSession, folder: str) -> DataFrame:
+    """Current table of committees from the metadata archive."""
+    return _metadata(spark, folder, "Committee")
