@@ -10,43 +10,41 @@ Merging is a max and a set union, so a replayed batch changes nothing.
 
 from __future__ import annotations
 
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 
 from doccorpus.operators.listing import current_listing, merge_listing, upsert_rows
+from doccorpus.sources import fs
 
 _DONE = "_MERGED"
 
 
-def _versions(store: str) -> list[int]:
-    if not os.path.isdir(store):
-        return []
+def _versions(spark: SparkSession, store: str) -> list[int]:
     out = []
-    for name in os.listdir(store):
-        if name.startswith("v") and name[1:].isdigit() and os.path.exists(os.path.join(store, name, _DONE)):
+    for name in fs.list_names(spark, store):
+        if name.startswith("v") and name[1:].isdigit() and fs.exists(spark, posixpath.join(store, name, _DONE)):
             out.append(int(name[1:]))
     return sorted(out)
 
 
 def read_current(spark: SparkSession, store: str) -> tuple[DataFrame | None, DataFrame | None]:
     """The newest complete (latest, versions) tables of the store, or (None, None)."""
-    done = _versions(store)
+    done = _versions(spark, store)
     if not done:
         return None, None
-    base = os.path.join(store, f"v{done[-1]}")
-    return spark.read.parquet(os.path.join(base, "latest")), spark.read.parquet(os.path.join(base, "versions"))
+    base = posixpath.join(store, f"v{done[-1]}")
+    return spark.read.parquet(posixpath.join(base, "latest")), spark.read.parquet(posixpath.join(base, "versions"))
 
 
 def upsert_into(spark: SparkSession, store: str, pages: DataFrame) -> DataFrame:
     """Merge the records of ``pages`` into the current listing at ``store`` and return it."""
     cur_latest, cur_versions = read_current(spark, store)
     latest, versions = merge_listing(cur_latest, cur_versions, upsert_rows(pages))
-    done = _versions(store)
-    base = os.path.join(store, f"v{(done[-1] + 1) if done else 1}")
-    latest.write.mode("overwrite").parquet(os.path.join(base, "latest"))
-    versions.write.mode("overwrite").parquet(os.path.join(base, "versions"))
-    with open(os.path.join(base, _DONE), "w"):
-        pass
+    done = _versions(spark, store)
+    base = posixpath.join(store, f"v{(done[-1] + 1) if done else 1}")
+    latest.write.mode("overwrite").parquet(posixpath.join(base, "latest"))
+    versions.write.mode("overwrite").parquet(posixpath.join(base, "versions"))
+    fs.write_text(spark, posixpath.join(base, _DONE), "")
     new_latest, new_versions = read_current(spark, store)
     return current_listing(new_latest, new_versions)

@@ -459,3 +459,127 @@ def metadata_ingest_plenum(spark: SparkSession, folder: str) -> DataFrame:
 def metadata_ingest_committees(spark: SparkSession, folder: str) -> DataFrame:
     """Current table of committees from the metadata archive."""
     return _metadata(spark, folder, "Committee")
+
+
+# -- corpus ingest --------------------------------------------------------------------------------
+
+
+def _ingest_inputs(spark: SparkSession, folder: str):
+    return (
+        tables.odata_pages(spark, folder),
+        tables.raw_docs(spark, folder),
+        tables.text_files(spark, folder),
+        tables.quarantine_log(spark, folder),
+    )
+
+
+def _first_run(spark: SparkSession, folder: str):
+    from doccorpus.plans.ingest import IngestStore, run_batch
+    from doccorpus.session import work_dir
+
+    pages, raw, texts, quarantine = _ingest_inputs(spark, folder)
+    store = IngestStore(spark, work_dir(spark, "ingest"))
+    return store, run_batch(store, 1, pages, raw, texts, quarantine)
+
+
+def corpus_ingest_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """One whole ingest run over the page archive, with its texts and logs written."""
+    from doccorpus.plans.ingest import RESULT_COLUMNS
+
+    _, result = _first_run(spark, folder)
+    return result.select(*RESULT_COLUMNS)
+
+
+def corpus_ingest_rerun(spark: SparkSession, folder: str) -> DataFrame:
+    """The second ingest run over the same pages, after the first wrote its state."""
+    from doccorpus.plans.ingest import RESULT_COLUMNS, run_batch
+
+    pages, raw, texts, quarantine = _ingest_inputs(spark, folder)
+    store, _ = _first_run(spark, folder)
+    return run_batch(store, 2, pages, raw, texts, quarantine).select(*RESULT_COLUMNS)
+
+
+def corpus_ingest_resume(spark: SparkSession, folder: str) -> DataFrame:
+    """An ingest stopped half-way through the archive and resumed from its saved position."""
+    from doccorpus.plans.ingest import ingest_resumed
+    from doccorpus.session import work_dir
+
+    pages, raw, texts, quarantine = _ingest_inputs(spark, folder)
+    stop = page_ops.valid_pages(pages).agg(F.percentile_approx("page_id", 0.5)).first()[0]
+    return ingest_resumed(spark, work_dir(spark, "ingest"), pages, raw, texts, quarantine, stop or 0)
+
+
+def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
+    """Error-log rows of an ingest run: records without a path and fetches that raised."""
+    store, _ = _first_run(spark, folder)
+    return spark.read.parquet(store.path("errors", 1))
+
+
+def download_log_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Download-log rows of an ingest run: processed records whose handling did not raise."""
+    store, _ = _first_run(spark, folder)
+    return spark.read.parquet(store.path("download_log", 1)).select(
+        "page_id", "pos", "source", "doc_id", "file_path", "outcome"
+    )
+
+
+def quarantine_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Names an ingest run adds to the quarantine list, with the records behind each."""
+    store, result = _first_run(spark, folder)
+    added = spark.read.parquet(store.path("quarantine", 1))
+    counts = result.filter(F.col("outcome") == "corrupt").groupBy("doc_name").agg(F.count(F.lit(1)).alias("n_records"))
+    return counts.join(added, "doc_name", "left_semi")
+
+
+# -- streaming ------------------------------------------------------------------------------------
+
+
+def census_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The page-mode census kept current by a streaming aggregation over the archive."""
+    from doccorpus.session import work_dir
+    from doccorpus.streaming.jobs import census_stream as job
+
+    return job(spark, folder, work_dir(spark, "census_stream"))
+
+
+def listing_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The flattened listing maintained by a stream over the archive."""
+    from doccorpus.session import work_dir
+    from doccorpus.streaming.jobs import listing_stream as job
+
+    return job(spark, folder, work_dir(spark, "listing_stream"))
+
+
+def corpus_totals_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Corpus totals kept current by a streaming aggregation over the text files."""
+    from doccorpus.session import work_dir
+    from doccorpus.streaming.jobs import corpus_totals_stream as job
+
+    return job(spark, folder, work_dir(spark, "totals_stream"))
+
+
+def extraction_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Texts extracted from fetched documents as a checkpointed stream."""
+    from doccorpus.session import work_dir
+    from doccorpus.streaming.jobs import extraction_stream as job
+
+    return job(spark, folder, work_dir(spark, "extraction_stream"))
+
+
+def corpus_ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The ingest run per micro-batch of archived pages, with checkpointed state."""
+    from doccorpus.session import work_dir
+    from doccorpus.streaming.jobs import ingest_stream
+
+    return ingest_stream(spark, folder, work_dir(spark, "ingest_stream"))
+
+
+# -- statistics job -------------------------------------------------------------------------------
+
+
+def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """The statistics job: census exported per source, corpus totals, dedup audit."""
+    from doccorpus.plans.statistics import run_statistics
+    from doccorpus.session import work_dir
+
+    return run_statistics(spark, tables.odata_pages(spark, folder), tables.text_files(spark, folder), work_dir(spark, "statistics"))
