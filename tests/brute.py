@@ -158,3 +158,40 @@ def metadata(folder: str, entity: str) -> dict:
             if rec.get("Id") is not None and (rec["Id"] not in best or best[rec["Id"]][0] < key):
                 best[rec["Id"]] = (key, rec)
     return {i: rec for i, (_, rec) in best.items()}
+
+
+def ingest_outcomes(folder: str, decisions: dict) -> dict:
+    """Outcome of every process record: the latest fetch of its path, opened in plain Python."""
+    from doccorpus.operators.wordfile import extract
+
+    latest = {}
+    for r in rows(folder, "raw_docs"):
+        key = (r["source"], r["file_path"])
+        order = (r["fetched_at"], r["fetch_id"])
+        if key not in latest or latest[key][0] < order:
+            latest[key] = (order, r)
+    out = {}
+    for x in listing(folder):
+        k = (x["page_id"], x["pos"])
+        if decisions[k] != "process":
+            continue
+        hit = latest.get((x["source"], x["file_path"]))
+        if hit is None:
+            out[k] = "not_fetched"
+            continue
+        r = hit[1]
+        if r["http_status"] is None:
+            out[k] = "error"
+        elif r["http_status"] != 200:
+            out[k] = "http_error"
+        else:
+            e = extract(r["content"])
+            if e.kind in ("empty", "other"):
+                out[k] = "corrupt"
+            else:
+                text = e.body
+                kept = [b for b in e.text_boxes if b.split()]
+                if e.kind == "package" and kept:
+                    text = e.body + " " + "\n".join(kept)
+                out[k] = "extracted" if text.split() else "blank"
+    return out
