@@ -36,7 +36,15 @@ def parse_pages(pages: DataFrame, record: DataType = LISTING_RECORD, keep_body:
     ``n_records`` (null unless valid).
     """
     cols = [c for c in pages.columns if keep_body or c != "body"]
-    parsed = pages.select(*cols, parse_page("body", record).alias("page"))
+    # The body is parsed inside a generator: filters on the parsed fields stay
+    # above it, so Catalyst cannot push them down by inlining a second parse.
+    envelope = pages.select(*cols, F.inline_outer(F.array(parse_page("body", record))))
+    parsed = envelope.select(
+        *cols,
+        F.struct(
+            F.col(f"`{META_KEY}`").alias(META_KEY), F.col("value"), F.col(f"`{NEXT_KEY}`").alias(NEXT_KEY)
+        ).alias("page"),
+    )
     valid = F.col("page.value").isNotNull()
     return parsed.select(
         *cols,

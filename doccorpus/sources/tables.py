@@ -85,9 +85,29 @@ def table_path(folder: str, name: str) -> str:
     return os.path.join(folder, f"{name}.parquet")
 
 
+# Tables whose rows carry heavy per-row work (JSON bodies, document bytes, texts).
+HEAVY = {"odata_pages", "meta_pages", "raw_docs", "text_files"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch scan over all cores when it yields fewer splits than cores.
+
+    A large table already arrives in far more splits than there are cores
+    and is left alone; a small table stored as a single row group would
+    otherwise parse every body or document in one task.
+    """
+    if df.isStreaming:
+        return df
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one crawl table with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    """Read one crawl table with its declared schema (heavy tables spread over the cores)."""
+    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
+    return spread(df) if name in HEAVY else df
 
 
 def odata_pages(spark: SparkSession, folder: str) -> DataFrame:
