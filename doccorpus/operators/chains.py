@@ -58,9 +58,11 @@ def chain_order(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         .checkpoint()
     )
     for _ in range(max_rounds):
-        if state.filter(~F.col("done")).limit(1).count() == 0:
+        todo = state.filter(~F.col("done"))
+        if todo.limit(1).count() == 0:
             break
-        s = state.alias("s")
+        # Only unfinished nodes are joined: their ancestors are distinct, while
+        # every finished node of a chain points at the same head (a hot key).
         t = state.select(
             F.col("entity").alias("t_entity"),
             F.col("cursor").alias("t_cursor"),
@@ -68,19 +70,17 @@ def chain_order(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("dist").alias("t_dist"),
             F.col("done").alias("t_done"),
         )
-        jumped = s.join(
-            t,
-            (F.col("s.entity") == F.col("t_entity")) & F.col("s.anc").eqNullSafe(F.col("t_cursor")) & ~F.col("s.done"),
-            "left",
-        )
-        state = jumped.select(
+        jumped = todo.alias("s").join(
+            t, (F.col("s.entity") == F.col("t_entity")) & F.col("s.anc").eqNullSafe(F.col("t_cursor"))
+        ).select(
             F.col("s.entity").alias("entity"),
             F.col("s.cursor").alias("cursor"),
             F.col("s.next_cursor").alias("next_cursor"),
-            F.when(F.col("s.done"), F.col("s.anc")).otherwise(F.col("t_anc")).alias("anc"),
-            F.when(F.col("s.done"), F.col("s.dist")).otherwise(F.col("s.dist") + F.col("t_dist")).alias("dist"),
-            F.when(F.col("s.done"), F.lit(True)).otherwise(F.col("t_done")).alias("done"),
-        ).checkpoint()
+            F.col("t_anc").alias("anc"),
+            (F.col("s.dist") + F.col("t_dist")).alias("dist"),
+            F.col("t_done").alias("done"),
+        )
+        state = state.filter(F.col("done")).unionByName(jumped).checkpoint()
     return state.select(
         "entity", "cursor", "next_cursor", F.col("anc").alias("head_cursor"), F.col("dist").alias("depth")
     )
