@@ -10,8 +10,6 @@ key ever reaches one task with all its rows.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,11 +26,17 @@ def census_from_listing(flat: DataFrame, term_col: str = "term") -> DataFrame:
     )
 
 
-def census(pages: DataFrame, term_mode: str = "page", **kw) -> DataFrame:
-    """The census; ``term_mode`` is ``page`` (a page's term on all its rows) or ``row``."""
+def census(pages: DataFrame, term_mode: str = "page", sources=None, **kw) -> DataFrame:
+    """The census; ``term_mode`` is ``page`` (a page's term on all its rows) or ``row``.
+
+    ``sources``, when given, keeps only those listing entities.
+    """
     if term_mode not in ("page", "row"):
         raise ValueError(f"term_mode must be 'page' or 'row', not {term_mode!r}")
-    return census_from_listing(listing(pages, **kw), "term" if term_mode == "page" else "row_term")
+    flat = listing(pages, **kw)
+    if sources is not None:
+        flat = flat.filter(F.col("source").isin(list(sources)))
+    return census_from_listing(flat, "term" if term_mode == "page" else "row_term")
 
 
 def census_export(census_df: DataFrame) -> DataFrame:
@@ -106,7 +110,3 @@ def unknown_term_share(census_df: DataFrame) -> DataFrame:
         (F.col("n_unknown") / F.col("n_docs")).cast("double").alias("unknown_share"),
         "n_terms",
     )
-
-
-def export_path(root: str, source: str) -> str:
-    return os.path.join(root, f"{source}_summary_per_term.csv")

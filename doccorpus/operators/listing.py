@@ -297,9 +297,10 @@ def word_records(flat: DataFrame, suffixes: Iterable[str] = WORD_SUFFIXES) -> Da
 
 def first_term_by_name(flat: DataFrame) -> DataFrame:
     """Per (source, doc_name): the page-mode term of its first record by page_id then pos."""
+    from doccorpus.operators.triage import position_key
+
     return (
         flat.filter(F.col("doc_name").isNotNull())
         .groupBy("source", "doc_name")
-        .agg(F.min(F.struct("page_id", "pos", "term")).alias("first"))
-        .select("source", "doc_name", F.col("first.term").alias("term"))
+        .agg(F.min_by("term", position_key("page_id", "pos")).alias("term"))
     )

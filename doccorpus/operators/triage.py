@@ -49,8 +49,8 @@ def triage(
     firsts = (
         flagged.filter(F.col("_early").isNull())
         .groupBy("source", "doc_name")
-        .agg(F.min(F.struct("page_id", "pos")).alias("_f"))
-        .select(F.col("_f.page_id").alias("page_id"), F.col("_f.pos").alias("pos"), F.lit(True).alias("_first"))
+        .agg(F.min(position_key("page_id", "pos")).alias("_k"))
+        .select(*position_of("_k"), F.lit(True).alias("_first"))
     )
     decided = flagged.join(firsts, ["page_id", "pos"], "left").withColumn(
         "decision",
@@ -59,6 +59,27 @@ def triage(
     return decided.drop("_done", "_blocked", "_early", "_first")
 
 
+_POS_SPAN = 1 << 32
+
+
+def position_key(page_id: str, pos: str):
+    """(page_id, pos) as one ordered number, so a min over it is a hash aggregate.
+
+    A ``min`` over a struct needs a sort-based aggregate; a ``decimal(38,0)``
+    keeps a fixed-size buffer and the same order for any bigint page id and
+    int position.
+    """
+    return F.col(page_id).cast("decimal(38,0)") * F.lit(_POS_SPAN).cast("decimal(38,0)") + F.col(pos).cast("decimal(38,0)")
+
+
+def position_of(key: str) -> list:
+    """``page_id`` and ``pos`` back from a position key."""
+    k = F.col(key)
+    span = F.lit(_POS_SPAN).cast("decimal(38,0)")
+    page_id = F.floor(k / span)
+    return [page_id.cast("bigint").alias("page_id"), (k - page_id * span).cast("int").alias("pos")]
+
+
 def decision_counts() -> list:
     """``n_<decision>`` count columns for an aggregation over triaged rows.
 
