@@ -321,13 +321,20 @@ def latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.session import work_dir
     from doccorpus.sources.files import write_named_files
 
+    from doccorpus.plans.ingest import BROADCAST_FETCH_IDS
+
     raw = tables.raw_docs(spark, folder)
-    chosen = latest(raw)
     out = work_dir(spark, "originals")
-    originals = raw.join(chosen.select("fetch_id"), "fetch_id", "left_semi").select(
+    latest(raw).write.parquet(f"{out}/table")
+    chosen = spark.read.parquet(f"{out}/table")
+    ids = chosen.select("fetch_id")
+    # The bytes stay in place when the id list is small enough to broadcast;
+    # beyond that the semi-join shuffles the chosen documents' bytes once.
+    ids = F.broadcast(ids) if ids.count() <= BROADCAST_FETCH_IDS else ids
+    originals = raw.join(ids, "fetch_id", "left_semi").select(
         F.concat_ws("/", "source", F.substring_index("file_path", "/", -1)).alias("rel_path"), "content"
     )
-    write_named_files(originals, out)
+    write_named_files(originals, f"{out}/files")
     return chosen
 
 
