@@ -57,12 +57,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (Arrow UDFs, data sources).
 
-    On a cluster the package is normally installed on the executors or passed
-    with ``--py-files``; otherwise a zip of it is added to the session once.
+    On a cluster the package is installed on the executors or passed with
+    ``--py-files``, and nothing is done here. A local session gets a zip of the
+    package added once.
     """
     sc = spark.sparkContext
     key = sc.applicationId
-    if key in _SHIPPED:
+    if key in _SHIPPED or not sc.master.startswith("local"):
         return
     import shutil
 
