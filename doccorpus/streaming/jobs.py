@@ -61,16 +61,18 @@ def census_stream(spark: SparkSession, folder: str, out: str, files_per_trigger:
     """The page-mode census kept current while listing pages arrive.
 
     Distinct records are tracked in the stream's state (``dropDuplicates``
-    over source, term, format and the whole record), so a record repeated in
-    a later micro-batch is not counted again; the complete census is written
+    over source, term, format and a SHA-256 digest of the record's JSON, in
+    which missing fields and nulls are both left out), so a record repeated
+    in a later micro-batch is not counted again while the state holds 32
+    bytes per record instead of the record; the complete census is written
     after each micro-batch.
     """
     pages = stream_table(spark, folder, "odata_pages", files_per_trigger)
     records = (
         listing(pages)
         .filter(F.col("file_path").isNotNull())
-        .select("source", "term", "file_format", "record")
-        .dropDuplicates(["source", "term", "file_format", "record"])
+        .select("source", "term", "file_format", F.sha2(F.to_json("record"), 256).alias("record_digest"))
+        .dropDuplicates(["source", "term", "file_format", "record_digest"])
     )
     census = records.groupBy("source", "term", "file_format").agg(F.count(F.lit(1)).alias("n_docs"))
     table = posixpath.join(out, "census")
