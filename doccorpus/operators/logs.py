@@ -89,9 +89,18 @@ def entity_count_check(counts: DataFrame, pages: DataFrame) -> DataFrame:
     )
     counted = running_sums(ids.unionByName(ends), ["entity"], ["key", "kind"], ["w"])
     at = counted.filter(F.col("kind") == 1).select("entity", "key", F.col("cum_w").alias("c"))
-    lo_c = at.select("entity", F.col("key").alias("lo"), F.col("c").alias("c_lo"))
-    hi_c = at.select("entity", F.col("key").alias("hi"), F.col("c").alias("c_hi"))
-    out = ranges.join(lo_c, ["entity", "lo"], "left").join(hi_c, ["entity", "hi"], "left")
+    # Both ends of every range meet the running count in one join.
+    range_ends = ranges.select(
+        "entity", "request_url", F.explode(F.array(
+            F.struct(F.lit("lo").alias("end"), F.col("lo").alias("key")),
+            F.struct(F.lit("hi").alias("end"), F.col("hi").alias("key")),
+        )).alias("e")
+    ).select("entity", "request_url", "e.end", "e.key")
+    ends_counted = range_ends.join(at, ["entity", "key"], "left").groupBy("entity", "request_url").agg(
+        F.max(F.when(F.col("end") == "lo", F.col("c"))).alias("c_lo"),
+        F.max(F.when(F.col("end") == "hi", F.col("c"))).alias("c_hi"),
+    )
+    out = ranges.join(ends_counted, ["entity", "request_url"], "left")
     listed = F.greatest(F.coalesce(F.col("c_hi"), F.lit(0)) - F.coalesce(F.col("c_lo"), F.lit(0)), F.lit(0))
     return out.select(
         "entity",

@@ -73,17 +73,12 @@ def page_status(body: Column, value: Column) -> Column:
 
 def page_validation(pages: DataFrame) -> DataFrame:
     """Classify every archived response as usable or bad, with the reason."""
-    page = parse_page("body", ID_RECORD)
-    return pages.select(
-        "page_id",
-        "http_status",
-        page_status(F.col("body"), page.getField("value")).alias("status"),
-        F.size(page.getField("value")).alias("_n"),
-    ).select(
+    parsed = parse_pages(pages.select("page_id", "http_status", "body"), ID_RECORD, keep_body=True)
+    return parsed.select(
         "page_id",
         "http_status",
-        "status",
-        F.when(F.col("status") == "ok", F.col("_n").cast("int")).alias("n_records"),
+        page_status(F.col("body"), F.col("page.value")).alias("status"),
+        "n_records",
     )
 
 
@@ -167,28 +162,23 @@ def next_requests(pages: DataFrame, api_base: str = API_BASE) -> DataFrame:
 
 
 def metadata_page_audit(pages: DataFrame) -> DataFrame:
-    """Per metadata entity: responses, bad ones, records, distinct ids and last pages."""
+    """Per metadata entity: responses, bad ones, records, distinct ids and last pages.
+
+    One pass: each page's records are exploded (a bad or empty page keeps one
+    row with a null position), page counts are taken on its first row.
+    """
     parsed = parse_pages(pages, ID_RECORD).select(
         F.coalesce(F.col("entity"), entity_of_url("request_url")).alias("entity"),
         "valid",
         "n_records",
         "next_link",
-        F.col("page.value").alias("value"),
-    )
-    per_entity = parsed.groupBy("entity").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_if(~F.col("valid")).alias("n_bad"),
-        F.coalesce(F.sum("n_records"), F.lit(0)).cast("bigint").alias("n_records"),
-        F.count_if(F.col("valid") & F.col("next_link").isNull()).alias("n_last"),
-    )
-    ids = (
-        parsed.filter("valid")
-        .select("entity", F.explode("value.Id").alias("Id"))
-        .filter(F.col("Id").isNotNull())
-        .distinct()
-        .groupBy("entity")
-        .agg(F.count(F.lit(1)).alias("n_ids"))
+        F.posexplode_outer("page.value.Id").alias("pos", "Id"),
     )
-    return per_entity.join(ids, "entity", "left").select(
-        "entity", "n_rows", "n_bad", "n_records", F.coalesce("n_ids", F.lit(0)).alias("n_ids"), "n_last"
+    first = F.col("pos").isNull() | (F.col("pos") == 0)
+    return parsed.groupBy("entity").agg(
+        F.count_if(first).alias("n_rows"),
+        F.count_if(first & ~F.col("valid")).alias("n_bad"),
+        F.coalesce(F.sum(F.when(first, F.col("n_records"))), F.lit(0)).cast("bigint").alias("n_records"),
+        F.count_distinct("Id").alias("n_ids"),
+        F.count_if(first & F.col("valid") & F.col("next_link").isNull()).alias("n_last"),
     )

@@ -37,6 +37,7 @@ def test_legacy_with_prc_and_0table():
 
 
 def test_unreadable_bytes_are_reported_not_raised():
+    # Truncated archives, an HTML page and a cut compound file, all made up for the test.
     good = wordgen.package(["x"])
     assert extract(None).kind == "empty"
     assert extract(b"").kind == "empty"
@@ -58,6 +59,7 @@ def _raw(spark, docs):
 
 
 def test_extraction_job_round_trip(spark):
+    # Documents generated for the test, with empty and junk bytes among them.
     text_a = ["פסקה ראשונה", "second cell", ""]
     docs = [
         ("https://files.example.org//16/a/16_a_1.doc", wordgen.package(text_a, [["box"], [" "]])),
