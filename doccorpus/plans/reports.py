@@ -590,3 +590,42 @@ def corpus_statistics(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.session import work_dir
 
     return run_statistics(spark, tables.odata_pages(spark, folder), tables.text_files(spark, folder), work_dir(spark, "statistics"))
+
+
+# -- further audits -------------------------------------------------------------------------------
+
+
+def ingest_outcome_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Records of one ingest run per source, decision and outcome, with distinct documents."""
+    _, result = _first_run(spark, folder)
+    return result.groupBy("source", "decision", "outcome").agg(
+        F.count(F.lit(1)).alias("n_records"),
+        F.count_distinct("doc_name").alias("n_docs"),
+    )
+
+
+def text_store_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Each stored text file against the text its document's latest fetch yields today.
+
+    ``state``: ``same`` (identical), ``differs``, ``blank_now`` (the fetch
+    yields no text) or ``no_fetch`` (no readable fetch of that name).
+    """
+    from doccorpus.operators import extraction as ex
+
+    extracted = ex.extracted_fetches(tables.raw_docs(spark, folder)).filter(F.col("kind").isin("package", "legacy"))
+    latest = extracted.groupBy("source", "doc_name").agg(
+        F.max(F.struct("fetched_at", "fetch_id", "text", "blank")).alias("t")
+    )
+    files = tables.text_files(spark, folder).select(
+        "file_id", "source", "file_name", F.regexp_replace("file_name", r"\.txt\z", "").alias("doc_name"), "content"
+    )
+    joined = files.join(latest, ["source", "doc_name"], "left")
+    state = (
+        F.when(F.col("t").isNull(), F.lit("no_fetch"))
+        .when(F.col("t.blank"), F.lit("blank_now"))
+        .when(F.col("t.text") == F.col("content"), F.lit("same"))
+        .otherwise(F.lit("differs"))
+    )
+    return joined.select(
+        "file_id", "source", "file_name", F.col("t.fetch_id").alias("fetch_id"), state.alias("state")
+    )

@@ -232,3 +232,39 @@ def test_ingest_log_reports(spark, folder):
     corrupt = Counter(flat[k]["doc_name"] for k, o in outcomes.items() if o == "corrupt")
     got = {r.doc_name: r.n_records for r in reports.quarantine_append(spark, folder).collect()}
     assert got == {n: c for n, c in corrupt.items() if n not in blocked}
+
+
+def test_ingest_outcome_summary(spark, folder):
+    decisions = brute.triage(folder)
+    outcomes = brute.ingest_outcomes(folder, decisions)
+    flat = {(x["page_id"], x["pos"]): x for x in brute.listing(folder)}
+    acc = defaultdict(lambda: [0, set()])
+    for k, d in decisions.items():
+        a = acc[(flat[k]["source"], d, outcomes.get(k))]
+        a[0] += 1
+        if flat[k]["doc_name"] is not None:
+            a[1].add(flat[k]["doc_name"])
+    got = {(r.source, r.decision, r.outcome): (r.n_records, r.n_docs) for r in reports.ingest_outcome_summary(spark, folder).collect()}
+    assert got == {k: (n, len(names)) for k, (n, names) in acc.items()}
+
+
+def test_text_store_drift(spark, folder):
+    py = _python_texts(folder)
+    latest = {}
+    for i, (r, e, t) in py.items():
+        if e.kind not in ("package", "legacy"):
+            continue
+        key = (r["source"], r["file_path"].split("/")[-1])
+        if key not in latest or (latest[key][0]["fetched_at"], latest[key][0]["fetch_id"]) < (r["fetched_at"], r["fetch_id"]):
+            latest[key] = (r, t)
+    want = {}
+    for f in brute.rows(folder, "text_files"):
+        hit = latest.get((f["source"], brute.strip_txt(f["file_name"])))
+        if hit is None:
+            want[f["file_id"]] = (None, "no_fetch")
+        else:
+            r, t = hit
+            state = "blank_now" if not t.split() else ("same" if t == f["content"] else "differs")
+            want[f["file_id"]] = (r["fetch_id"], state)
+    got = {r.file_id: (r.fetch_id, r.state) for r in reports.text_store_drift(spark, folder).collect()}
+    assert got == want
