@@ -629,3 +629,36 @@ def text_store_drift(spark: SparkSession, folder: str) -> DataFrame:
     return joined.select(
         "file_id", "source", "file_name", F.col("t.fetch_id").alias("fetch_id"), state.alias("state")
     )
+
+
+def document_versions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source and base name: successful fetches, distinct contents and since when the current one is stored.
+
+    Contents are compared by SHA-256 digest, computed where the bytes are
+    read; two aggregations (per content, then per document) need no window.
+    """
+    raw = tables.raw_docs(spark, folder).filter((F.col("http_status") == 200) & F.col("content").isNotNull())
+    per_content = raw.select(
+        "source",
+        F.substring_index("file_path", "/", -1).alias("doc_name"),
+        F.sha2("content", 256).alias("digest"),
+        "fetched_at",
+        "fetch_id",
+    ).groupBy("source", "doc_name", "digest").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("fetched_at").alias("first_at"),
+        F.max(F.struct("fetched_at", "fetch_id")).alias("last"),
+    )
+    per_doc = per_content.groupBy("source", "doc_name").agg(
+        F.sum("n").cast("bigint").alias("n_fetches"),
+        F.count(F.lit(1)).alias("n_versions"),
+        F.max(F.struct(F.col("last"), F.col("first_at"), F.col("digest"))).alias("current"),
+    )
+    return per_doc.select(
+        "source",
+        "doc_name",
+        "n_fetches",
+        "n_versions",
+        F.col("current.last.fetch_id").alias("current_fetch_id"),
+        F.col("current.first_at").alias("current_since"),
+    )

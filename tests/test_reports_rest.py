@@ -268,3 +268,21 @@ def test_text_store_drift(spark, folder):
             want[f["file_id"]] = (r["fetch_id"], state)
     got = {r.file_id: (r.fetch_id, r.state) for r in reports.text_store_drift(spark, folder).collect()}
     assert got == want
+
+
+def test_document_versions(spark, folder):
+    import hashlib
+
+    acc = defaultdict(list)
+    for r in brute.rows(folder, "raw_docs"):
+        if r["http_status"] == 200 and r["content"] is not None:
+            acc[(r["source"], r["file_path"].split("/")[-1])].append(r)
+    want = {}
+    for k, fs in acc.items():
+        digests = {hashlib.sha256(r["content"]).hexdigest() for r in fs}
+        last = max(fs, key=lambda r: (r["fetched_at"], r["fetch_id"]))
+        cur = hashlib.sha256(last["content"]).hexdigest()
+        since = min(r["fetched_at"] for r in fs if hashlib.sha256(r["content"]).hexdigest() == cur)
+        want[k] = (len(fs), len(digests), last["fetch_id"], since.replace(tzinfo=None))
+    got = {(r.source, r.doc_name): (r.n_fetches, r.n_versions, r.current_fetch_id, r.current_since) for r in reports.document_versions(spark, folder).collect()}
+    assert got == want
