@@ -25,11 +25,8 @@ def page_archive_load(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.session import work_dir
 
     archive = page_ops.page_archive(tables.odata_pages(spark, folder))
-    out = work_dir(spark, "page_archive")
-    page_ops.write_page_archive(archive, out)
-    return spark.read.parquet(out).select(
-        "page_id", "entity", "request_cursor", "next_cursor", "n_records", "valid", "fetched_at"
-    )
+    stored = tables.store(archive, work_dir(spark, "page_archive"), ["entity"])
+    return stored.select("page_id", "entity", "request_cursor", "next_cursor", "n_records", "valid", "fetched_at")
 
 
 def page_validation(spark: SparkSession, folder: str) -> DataFrame:
@@ -73,9 +70,8 @@ def listing_records(spark: SparkSession, folder: str) -> DataFrame:
     """One row per listed record with source, page-mode term, base name and format; stored by source."""
     from doccorpus.session import work_dir
 
-    out = work_dir(spark, "listing")
-    listing_ops.write_listing(listing_ops.listing_records(tables.odata_pages(spark, folder)), out)
-    return spark.read.parquet(out).select(*listing_ops.LISTING_COLUMNS)
+    flat = listing_ops.listing_records(tables.odata_pages(spark, folder))
+    return tables.store(flat, work_dir(spark, "listing"), ["source"])
 
 
 def listing_row_term(spark: SparkSession, folder: str) -> DataFrame:
@@ -325,8 +321,7 @@ def latest_fetch(spark: SparkSession, folder: str) -> DataFrame:
 
     raw = tables.raw_docs(spark, folder)
     out = work_dir(spark, "originals")
-    latest(raw).write.parquet(f"{out}/table")
-    chosen = spark.read.parquet(f"{out}/table")
+    chosen = tables.store(latest(raw), f"{out}/table")
     ids = chosen.select("fetch_id")
     # The bytes stay in place when the id list is small enough to broadcast;
     # beyond that the semi-join shuffles the chosen documents' bytes once.
@@ -392,8 +387,7 @@ def document_extraction(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.sources.files import write_named_files
 
     out = work_dir(spark, "document_extraction")
-    ex.document_extraction(_extracted(spark, folder)).write.parquet(f"{out}/texts")
-    result = spark.read.parquet(f"{out}/texts")
+    result = tables.store(ex.document_extraction(_extracted(spark, folder)), f"{out}/texts")
     stored = result.filter(F.col("outcome") == "extracted").select(
         F.concat_ws("/", "source", F.concat("doc_name", F.lit(".txt"))).alias("rel_path"), F.col("text").alias("content")
     )
@@ -409,8 +403,7 @@ def text_store(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.sources.files import write_named_files
 
     out = work_dir(spark, "text_store")
-    ex.text_store(_extracted(spark, folder)).write.parquet(f"{out}/table")
-    store = spark.read.parquet(f"{out}/table")
+    store = tables.store(ex.text_store(_extracted(spark, folder)), f"{out}/table")
     write_named_files(ex.text_files_out(store), f"{out}/files")
     return store
 
@@ -422,8 +415,7 @@ def text_store_merge(spark: SparkSession, folder: str) -> DataFrame:
 
     out = work_dir(spark, "text_store_merge")
     merged = ex.merge_text_store(tables.text_files(spark, folder), ex.text_store(_extracted(spark, folder)))
-    merged.write.partitionBy("source").parquet(f"{out}/merged")
-    return spark.read.parquet(f"{out}/merged").select("source", "file_name", "action", "n_bytes")
+    return tables.store(merged, f"{out}/merged", ["source"]).select("source", "file_name", "action", "n_bytes")
 
 
 # -- crawl chains and metadata --------------------------------------------------------------------
@@ -441,9 +433,7 @@ def resume_cursors(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.operators.chains import chain_nodes, chain_order, resume_cursors as resume
     from doccorpus.session import work_dir
 
-    out = work_dir(spark, "resume_cursors")
-    resume(chain_order(chain_nodes(tables.odata_pages(spark, folder)))).write.parquet(out)
-    return spark.read.parquet(out)
+    return tables.store(resume(chain_order(chain_nodes(tables.odata_pages(spark, folder)))), work_dir(spark, "resume_cursors"))
 
 
 def _metadata(spark: SparkSession, folder: str, entity: str) -> DataFrame:
@@ -454,8 +444,7 @@ def _metadata(spark: SparkSession, folder: str, entity: str) -> DataFrame:
     pages = tables.meta_pages(spark, folder)
     out = work_dir(spark, f"metadata_{entity}")
     write_named_files(page_ops.export_pages(pages, "meta_pages", out), f"{out}/pages")
-    metadata_table(pages, entity).write.parquet(f"{out}/{entity}")
-    return spark.read.parquet(f"{out}/{entity}")
+    return tables.store(metadata_table(pages, entity), f"{out}/{entity}")
 
 
 def metadata_ingest_plenum(spark: SparkSession, folder: str) -> DataFrame:
@@ -525,9 +514,8 @@ def ingest_errors(spark: SparkSession, folder: str) -> DataFrame:
 def download_log_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Download-log rows of an ingest run: processed records whose handling did not raise."""
     store, _ = _first_run(spark, folder)
-    return spark.read.parquet(store.path("download_log", 1)).select(
-        "page_id", "pos", "source", "doc_id", "file_path", "outcome"
-    )
+    log = store.log("download_log")
+    return log.select("page_id", "pos", "source", "doc_id", "file_path", "outcome")
 
 
 def quarantine_append(spark: SparkSession, folder: str) -> DataFrame:

@@ -151,3 +151,16 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+
+
+def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` (replacing it) and return it read back.
+
+    The read uses the written schema, so partition columns keep their types
+    instead of being inferred from folder names.
+    """
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
