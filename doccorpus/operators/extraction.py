@@ -36,8 +36,9 @@ READ_FIELDS = [
 
 EXTRACT_SCHEMA = ", ".join(f"{n} {t}" for n, t, _ in PASS_THROUGH + READ_FIELDS)
 
-# Documents handed to the reader at a time; keeps a task's memory bounded when
-# some documents are large.
+# Documents read and returned at a time. Input batches are already capped in
+# bytes by spark.sql.execution.arrow.maxBytesPerBatch (64 MB by default), so a
+# worker holds at most one input batch and one slice of extracted texts.
 BATCH_ROWS = 64
 
 

@@ -218,7 +218,11 @@ def record_audit(pages: DataFrame) -> DataFrame:
     empty page keeps one row with a null position); de-duplication is a
     second aggregation keyed by the whole record.
     """
-    flat = listing(pages, keep_empty_pages=True)
+    return audit_listing(listing(pages, keep_empty_pages=True))
+
+
+def audit_listing(flat: DataFrame) -> DataFrame:
+    """``record_audit`` over a flattened listing that kept empty pages."""
     per_source = flat.groupBy("source").agg(
         F.count_if(F.col("pos").isNull() | (F.col("pos") == 0)).alias("n_pages"),
         F.count("pos").alias("n_records"),

@@ -96,7 +96,7 @@ def record_path_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per source audit of pages, records, missing paths, de-duplicated records and ids."""
-    return listing_ops.record_audit(tables.odata_pages(spark, folder))
+    return listing_ops.audit_listing(_stored_listing(spark, folder, keep_empty_pages=True))
 
 
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -260,10 +260,22 @@ def ingest_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # -- triage ---------------------------------------------------------------------------------------
 
 
+def _stored_listing(spark: SparkSession, folder: str, keep_empty_pages: bool = False) -> DataFrame:
+    """The flattened listing, written once to the shared folder and read back.
+
+    Reports that read the listing along two plan branches (an aggregate
+    joined back to the rows) would otherwise parse every page body twice.
+    """
+    from doccorpus.session import work_dir
+
+    flat = listing_ops.listing(tables.odata_pages(spark, folder), keep_empty_pages=keep_empty_pages)
+    return tables.store(flat, work_dir(spark, "listing"))
+
+
 def _decided(spark: SparkSession, folder: str, keep_empty_pages: bool = False) -> DataFrame:
     from doccorpus.operators.triage import triage
 
-    flat = listing_ops.listing(tables.odata_pages(spark, folder), keep_empty_pages=keep_empty_pages)
+    flat = _stored_listing(spark, folder, keep_empty_pages)
     done = text_ops.done_names(tables.text_files(spark, folder))
     return triage(flat, done, tables.quarantine_log(spark, folder))
 
