@@ -286,3 +286,23 @@ def test_document_versions(spark, folder):
         want[k] = (len(fs), len(digests), last["fetch_id"], since.replace(tzinfo=None))
     got = {(r.source, r.doc_name): (r.n_fetches, r.n_versions, r.current_fetch_id, r.current_since) for r in reports.document_versions(spark, folder).collect()}
     assert got == want
+
+
+def test_census_csv_text(spark, folder):
+    import csv
+    import io
+
+    from doccorpus.operators.census import census, census_csv_files, census_export
+    from doccorpus.sources import tables
+
+    exported = census_export(census(tables.odata_pages(spark, folder)))
+    files = {r.rel_path: r.content for r in census_csv_files(exported).collect()}
+    rows = {}
+    for r in exported.collect():
+        rows.setdefault(r.source, []).append(r)
+    assert set(files) == {f"{s}_summary_per_term.csv" for s in rows}
+    for s, rs in rows.items():
+        lines = list(csv.reader(io.StringIO(files[f"{s}_summary_per_term.csv"])))
+        assert lines[0] == ["", "term", "file_format", "n_docs", "source"]
+        body = [[str(r.row_index), str(r.term), r.file_format, str(r.n_docs), r.source] for r in sorted(rs, key=lambda r: r.row_index)]
+        assert lines[1:] == body
