@@ -82,3 +82,13 @@ def test_path_helpers_match_python(spark, values):
     assert _one(spark, paths.path_term(F.col("v")), values) == [brute.path_term(v) for v in values]
     assert _one(spark, paths.file_format(F.col("v")), values) == [brute.file_format(v) for v in values]
     assert _one(spark, paths.base_name(F.col("v")), values) == [v.split("/")[-1] for v in values]
+
+
+def test_cluster_settings_scale_with_input():
+    from doccorpus.session import cluster_settings
+
+    small = cluster_settings(10 * 1024**2)
+    big = cluster_settings(100 * 1024**4)
+    assert small["spark.sql.shuffle.partitions"] == "200"
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (256 * 1024**2)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
