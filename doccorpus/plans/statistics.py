@@ -9,6 +9,7 @@ the page bodies are parsed a single time.
 
 from __future__ import annotations
 
+import logging
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,8 @@ from doccorpus.operators.listing import dedup_groups, listing
 from doccorpus.operators.texts import corpus_totals
 from doccorpus.sources.files import write_named_files
 
+log = logging.getLogger("doccorpus.statistics")
+
 
 def run_statistics(spark: SparkSession, pages: DataFrame, texts: DataFrame, out: str) -> DataFrame:
     """Run the job and return the exported census rows."""
@@ -35,5 +38,8 @@ def run_statistics(spark: SparkSession, pages: DataFrame, texts: DataFrame, out:
         dedup_groups(flat).groupBy("source").agg(F.count(F.lit(1)).alias("n_dedup")), "source", "left"
     )
     audit.write.parquet(posixpath.join(out, "audit"))
+    # One row per source: small enough to log from the driver.
+    for row in spark.read.parquet(posixpath.join(out, "audit")).orderBy("source").collect():
+        log.info("%s: %d records listed, %d after de-duplication", row.source, row.n_records, row.n_dedup or 0)
     corpus_totals(texts).write.parquet(posixpath.join(out, "totals"))
     return exported

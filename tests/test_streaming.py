@@ -75,3 +75,17 @@ def test_ingest_stream_covers_every_record(spark, sf001, scratch):
     want = {(r.page_id, r.pos) for r in reports.listing_records(spark, sf001).collect()}
     assert len(keys) == len(set(keys)) and set(keys) == want
     assert len({r.run_id for r in got}) == 3
+
+
+def test_ingest_stream_restart_adds_only_new_pages(spark, sf001, scratch):
+    data = os.path.join(scratch, "data")
+    _split(sf001, data, "odata_pages", 4, "page_id", upto=2)
+    for t in ("raw_docs", "text_files", "quarantine_log"):
+        pq.write_table(pq.read_table(os.path.join(sf001, f"{t}.parquet")), os.path.join(data, f"{t}.parquet"))
+    out = os.path.join(scratch, "out")
+    first = {(r.page_id, r.pos) for r in jobs.ingest_stream(spark, data, out).collect()}
+    _split(sf001, data, "odata_pages", 4, "page_id")
+    both = jobs.ingest_stream(spark, data, out).collect()
+    keys = [(r.page_id, r.pos) for r in both]
+    assert len(keys) == len(set(keys)) and first < set(keys)
+    assert {(r.page_id, r.pos) for r in reports.listing_records(spark, sf001).collect()} == set(keys)
