@@ -174,7 +174,9 @@ def ingest_stream(spark: SparkSession, folder: str, out: str, files_per_trigger:
     """
     from doccorpus.plans.ingest import RESULT_COLUMNS, IngestStore, run_batch
     from doccorpus.sources import tables
+    from doccorpus.sources.files import register_writer
 
+    register_writer(spark)
     store = IngestStore(spark, posixpath.join(out, "store"))
     raw = tables.raw_docs(spark, folder)
     texts = tables.text_files(spark, folder)
