@@ -1,6 +1,6 @@
 """Reports against their reference SQL, run by DuckDB over the same tables."""
 
-import math
+import datetime
 import os
 
 import duckdb
@@ -13,6 +13,8 @@ TABLES = ["odata_pages", "meta_pages", "raw_docs", "text_files", "quarantine_log
 
 
 def _norm(v):
+    if isinstance(v, datetime.datetime) and v.tzinfo is not None:
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, (bytes, bytearray, memoryview)):
