@@ -10,11 +10,12 @@ key ever reaches one task with all its rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doccorpus.config import UNKNOWN_TERM
 from doccorpus.operators.listing import dedup_groups, listing
+from doccorpus.operators.prefix import running_sums
 
 
 def census_from_listing(flat: DataFrame, term_col: str = "term") -> DataFrame:
@@ -42,12 +43,13 @@ def census(pages: DataFrame, term_mode: str = "page", sources=None, **kw) -> Dat
 def census_export(census_df: DataFrame) -> DataFrame:
     """The census numbered per source from 0, by term (numeric) then format (binary order).
 
-    The window holds one source's census rows, at most terms times formats.
+    Numbering uses range-partitioned running counts, so a source with very
+    many (term, format) rows is not numbered in one task.
     """
-    w = Window.partitionBy("source").orderBy("term", "file_format")
-    return census_df.select(
+    numbered = running_sums(census_df, ["source"], ["term", "file_format"], [])
+    return numbered.select(
         "source",
-        (F.row_number().over(w) - 1).cast("int").alias("row_index"),
+        F.col("row_index").cast("int").alias("row_index"),
         "term",
         "file_format",
         "n_docs",
@@ -80,8 +82,10 @@ def census_all_sources(census_df: DataFrame) -> DataFrame:
         F.sum("n_docs").cast("bigint").alias("n_docs"),
         F.count_distinct("source").alias("n_sources"),
     )
-    total = F.sum("n_docs").over(Window.partitionBy())
-    return per_format.select("file_format", "n_docs", "n_sources", (F.col("n_docs") / total).cast("double").alias("share"))
+    # The grand total is one row: broadcasting it keeps every format row where it is.
+    total = census_df.agg(F.sum("n_docs").alias("_total")).withColumn("_k", F.lit(1))
+    joined = per_format.withColumn("_k", F.lit(1)).join(F.broadcast(total), "_k")
+    return joined.select("file_format", "n_docs", "n_sources", (F.col("n_docs") / F.col("_total")).cast("double").alias("share"))
 
 
 def word_format_share(census_df: DataFrame) -> DataFrame:

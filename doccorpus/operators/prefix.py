@@ -24,6 +24,8 @@ def running_sums(
 ) -> DataFrame:
     """Add ``cum_<c>`` for each of ``sum_cols`` and ``row_index`` (0-based) within each group.
 
+    With no ``sum_cols`` this numbers the rows of each group in order.
+
     Rows are ordered by ``order_cols`` within ``group_cols``; the ordering key
     must be unique within a group for the running totals to be well defined.
     """

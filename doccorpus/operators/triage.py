@@ -38,7 +38,17 @@ def triage(
     """
     done_keys = done.select("source", "doc_name").distinct().withColumn("_done", F.lit(True))
     blocked = quarantine.select("doc_name").distinct().withColumn("_blocked", F.lit(True))
-    flagged = flat.join(done_keys, ["source", "doc_name"], "left").join(blocked, "doc_name", "left")
+    # Records without a path (null name) need no lookup; kept out of the joins,
+    # where as null keys they would all meet in one task.
+    named = flat.filter(F.col("doc_name").isNotNull())
+    unnamed = flat.filter(F.col("doc_name").isNull()).select(
+        "*", F.lit(None).cast("boolean").alias("_done"), F.lit(None).cast("boolean").alias("_blocked")
+    )
+    flagged = (
+        named.join(done_keys, ["source", "doc_name"], "left")
+        .join(blocked, "doc_name", "left")
+        .unionByName(unnamed)
+    )
     early = (
         F.when(F.col("file_path").isNull(), F.lit("error"))
         .when(F.col("_done").isNotNull(), F.lit("done"))
