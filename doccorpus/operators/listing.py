@@ -283,8 +283,12 @@ def merge_listing(current_latest: DataFrame | None, current_versions: DataFrame
 
 def current_listing(latest: DataFrame, versions: DataFrame) -> DataFrame:
     """The current listing table: latest record per document with its version count."""
-    counts = versions.groupBy("source", "doc_id").agg(F.count(F.lit(1)).alias("n_versions"))
-    return latest.join(counts, ["source", "doc_id"], "left").select(
+    counts = versions.groupBy("source", "doc_id").agg(F.count(F.lit(1)).alias("n_versions")).select(
+        F.col("source").alias("_s"), F.col("doc_id").alias("_d"), "n_versions"
+    )
+    # A record without an Id still has its versions counted: compare ids null-safely.
+    cond = (F.col("source") == F.col("_s")) & F.col("doc_id").eqNullSafe(F.col("_d"))
+    return latest.join(counts, cond, "left").select(
         "source",
         "doc_id",
         F.col("latest.file_path").alias("file_path"),

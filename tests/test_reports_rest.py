@@ -306,3 +306,26 @@ def test_census_csv_text(spark, folder):
         assert lines[0] == ["", "term", "file_format", "n_docs", "source"]
         body = [[str(r.row_index), str(r.term), r.file_format, str(r.n_docs), r.source] for r in sorted(rs, key=lambda r: r.row_index)]
         assert lines[1:] == body
+
+
+def test_current_listing_counts_versions_of_records_without_id(spark):
+    from doccorpus.operators.listing import current_listing, merge_listing
+
+    # Made-up upsert rows: two versions of one document and one record without an Id.
+    rows = [
+        ("DocBill", 1, ("2026-01-01 00:00:00", 1, 0, "a.doc", "t1"), "v1"),
+        ("DocBill", 1, ("2026-01-02 00:00:00", 2, 0, "a.doc", "t2"), "v2"),
+        ("DocBill", None, ("2026-01-01 00:00:00", 1, 1, "b.doc", "t1"), "v3"),
+    ]
+    schema = (
+        "source string, doc_id long, latest struct<fetched_at: string, page_id: long, pos: int, file_path: string, "
+        "last_updated: string>, version string"
+    )
+    batch = spark.createDataFrame(rows, schema)
+    latest, versions = merge_listing(None, None, batch)
+    got = {(r.doc_id, r.last_updated, r.n_versions) for r in current_listing(latest, versions).collect()}
+    assert got == {(1, "t2", 2), (None, "t1", 1)}
+    again_latest, again_versions = merge_listing(latest, versions, batch)
+    assert {tuple(r) for r in current_listing(again_latest, again_versions).collect()} == {
+        tuple(r) for r in current_listing(latest, versions).collect()
+    }
