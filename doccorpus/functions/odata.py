@@ -79,6 +79,9 @@ COMMITTEE_RECORD = StructType(
 # Only the Id of a metadata record, for audits that must not depend on its other fields.
 ID_RECORD = StructType([StructField("Id", LongType())])
 
+# Id and path of a listing record, for reports that look at nothing else.
+ID_PATH_RECORD = StructType([StructField("Id", LongType()), StructField("FilePath", StringType())])
+
 
 def page_schema(record: DataType = LISTING_RECORD) -> StructType:
     """Schema of a page envelope holding records of type ``record``."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from doccorpus.config import FILES_PREFIX, TERM_BOUND, UNKNOWN_TERM, WORD_SUFFIXES
-from doccorpus.functions.odata import LISTING_RECORD
+from doccorpus.functions.odata import ID_PATH_RECORD, LISTING_RECORD
 from doccorpus.functions.paths import base_name, file_format, is_word, path_term, suffix
 from doccorpus.operators.pages import valid_pages
 
@@ -147,7 +147,7 @@ def record_path_parts(
 ) -> DataFrame:
     """Every distinct listed file path split into name, suffix, format and term."""
     paths = (
-        valid_pages(pages)
+        valid_pages(pages, ID_PATH_RECORD)
         .select(F.explode("page.value.FilePath").alias("file_path"))
         .filter(F.col("file_path").isNotNull())
         .distinct()
@@ -204,7 +204,7 @@ def approx_distinct_docs(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
     estimates well inside 5% of the exact counts at any scale, with a sketch
     of a few kilobytes per source and no shuffle of the records themselves.
     """
-    flat = valid_pages(pages).select(F.col("entity").alias("source"), F.explode("page.value").alias("r"))
+    flat = valid_pages(pages, ID_PATH_RECORD).select(F.col("entity").alias("source"), F.explode("page.value").alias("r"))
     return flat.groupBy("source").agg(
         F.approx_count_distinct("r.Id", rsd).alias("approx_ids"),
         F.approx_count_distinct("r.FilePath", rsd).alias("approx_paths"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from doccorpus.functions.odata import ID_PATH_RECORD
 from doccorpus.functions.paths import base_name
 from doccorpus.operators.pages import valid_pages
 from doccorpus.operators.prefix import running_sums
@@ -74,7 +75,7 @@ def entity_count_check(counts: DataFrame, pages: DataFrame) -> DataFrame:
     """
     ranges = claimed_counts(counts)
     ids = (
-        valid_pages(pages)
+        valid_pages(pages, ID_PATH_RECORD)
         .select(F.col("entity"), F.explode("page.value.Id").alias("key"))
         .filter(F.col("key").isNotNull())
         .distinct()
