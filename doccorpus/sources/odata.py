@@ -2,7 +2,8 @@
 
 * ``spark.read.format("odata")`` pages through each configured entity from its
   start cursor, following ``odata.nextLink`` until a page has none. Each entity
-  is one input partition (a cursor chain is sequential). Every response is
+  is one input partition (a cursor chain is sequential), or, with ``splitIds``,
+  one partition per id range, since a cursor is the last id of the page before. Every response is
   returned, bad ones too, as rows shaped like the page archive; a page without
   ``value`` is requested again after a bounded, growing wait, and an entity that
   runs out of retries ends with a row flagged ``gave_up``.
@@ -33,7 +34,7 @@ from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 from doccorpus.config import API_BASE
 
 PAGE_ROW_SCHEMA = (
-    "entity string, seq long, attempt int, request_url string, fetched_at timestamp, "
+    "entity string, split int, seq long, attempt int, request_url string, fetched_at timestamp, "
     "http_status int, body string, gave_up boolean"
 )
 
@@ -121,10 +122,12 @@ def _usable(body: bytes | None):
 
 
 class EntityPartition(InputPartition):
-    def __init__(self, entity: str, start_token: str | None):
-        super().__init__(entity)
+    def __init__(self, entity: str, start_token: str | None, stop_id: int | None = None, index: int = 0):
+        super().__init__((entity, index))
         self.entity = entity
         self.start_token = start_token
+        self.stop_id = stop_id
+        self.index = index
 
 
 class ODataReader(DataSourceReader):
@@ -137,9 +140,23 @@ class ODataReader(DataSourceReader):
         self.backoff = float(options.get("backoffSeconds", "10"))
         self.timeout = float(options.get("timeoutSeconds", "60"))
         self.max_pages = int(options.get("maxPages", "0"))
+        self.splits = {e: sorted(int(i) for i in ids) for e, ids in json.loads(options.get("splitIds", "{}")).items()}
 
     def partitions(self):
-        return [EntityPartition(e, self.start_tokens.get(e)) for e in self.entities]
+        """One partition per entity, or per id range when split ids are given for it.
+
+        With split ids ``[a, b]`` an entity is read as three chains started at
+        its first page, at ``$skiptoken=aL`` and at ``$skiptoken=bL``; each
+        stops once its pages pass the next split id. Page boundaries then
+        differ from a single sequential crawl, and so can page terms.
+        """
+        parts = []
+        for e in self.entities:
+            ids = self.splits.get(e, [])
+            starts = [self.start_tokens.get(e)] + [f"{e}?$skiptoken={i}L" for i in ids]
+            stops = ids + [None]
+            parts.extend(EntityPartition(e, start, stop, k) for k, (start, stop) in enumerate(zip(starts, stops)))
+        return parts
 
     def read(self, partition: EntityPartition) -> Iterator[tuple]:
         transport = make_transport(self.transport, self.timeout)
@@ -152,7 +169,17 @@ class ODataReader(DataSourceReader):
                 text = body.decode("utf-8", errors="replace") if body is not None else (error or "")
                 page = _usable(body) if status == 200 else None
                 gave_up = page is None and attempt >= self.max_retries
-                yield (partition.entity, seq, attempt, url, dt.datetime.now(dt.timezone.utc), status, text, gave_up)
+                yield (
+                    partition.entity,
+                    partition.index,
+                    seq,
+                    attempt,
+                    url,
+                    dt.datetime.now(dt.timezone.utc),
+                    status,
+                    text,
+                    gave_up,
+                )
                 if page is not None or gave_up:
                     break
                 attempt += 1
@@ -161,6 +188,10 @@ class ODataReader(DataSourceReader):
             if page is None or (self.max_pages and seq >= self.max_pages):
                 return
             link = page.get("odata.nextLink")
+            if link and partition.stop_id is not None:
+                cursor = link.rsplit("$skiptoken=", 1)[-1].rstrip("L")
+                if cursor.isdigit() and int(cursor) >= partition.stop_id:
+                    return
             url = follow_url(self.base, link) if link else None
 
 
@@ -190,6 +221,24 @@ def read_listing(spark: SparkSession, entities, **options) -> DataFrame:
     return reader.load()
 
 
+def to_page_archive(crawl: DataFrame) -> DataFrame:
+    """Crawl rows in the shape of the page archive (``odata_pages``), ready to be written.
+
+    The page id is a 63-bit hash of the response's identity (entity, split,
+    sequence, attempt, URL and fetch time), stable once the crawl is stored.
+    """
+    from pyspark.sql import functions as F
+
+    key = F.xxhash64("entity", "split", "seq", "attempt", "request_url", "fetched_at")
+    return crawl.select(
+        key.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
+        "request_url",
+        "fetched_at",
+        "http_status",
+        "body",
+    )
+
+
 # -- remote counts and document fetches -----------------------------------------------------------
 
 

@@ -3,7 +3,8 @@
 import json
 import os
 
-from doccorpus.sources.odata import entity_counts, fetch_documents, follow_url, read_listing
+from doccorpus.operators.census import census
+from doccorpus.sources.odata import entity_counts, fetch_documents, follow_url, read_listing, to_page_archive
 
 BASE = "https://api.example.org/odata/Info.svc/"
 
@@ -79,3 +80,19 @@ def test_counts_and_fetches(spark, scratch):
     assert fetched["1.doc"].http_status == 200 and fetched["1.doc"].content.startswith(b"\xd0\xcf")
     assert fetched["2.doc"].http_status == 404 and fetched["2.doc"].content is None
     assert fetched["3.doc"].http_status is None and fetched["3.doc"].error.startswith("ConnectionError")
+
+
+def test_split_crawl_covers_the_chain_once_and_feeds_the_reports(spark, scratch):
+    pages = {
+        f"{BASE}DocBill?$format=json": _page("DocBill", [1, 2], 2),
+        f"{BASE}DocBill?$format=json&$skiptoken=2L": _page("DocBill", [3, 4], 4),
+        f"{BASE}DocBill?$format=json&$skiptoken=4L": _page("DocBill", [5, 6], 6),
+        f"{BASE}DocBill?$format=json&$skiptoken=6L": _page("DocBill", [7]),
+    }
+    _serve(scratch, {url: [(200, body)] for url, body in pages.items()})
+    crawl = read_listing(spark, ["DocBill"], base=BASE, transport=f"folder:{scratch}", splitIds={"DocBill": [4]}).collect()
+    assert sorted(r.request_url for r in crawl) == sorted(pages)
+    assert {r.split for r in crawl} == {0, 1}
+    archive = to_page_archive(spark.createDataFrame(crawl))
+    rows = census(archive).collect()
+    assert sum(r.n_docs for r in rows) == 7
