@@ -31,6 +31,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out")
     parser.add_argument("--show", type=int, default=20)
     parser.add_argument("--list", action="store_true")
+    parser.add_argument("--master", help="Spark master when not submitted with spark-submit (default local[*])")
     args = parser.parse_args(argv)
     available = _reports()
     if args.list or not args.report:
@@ -39,9 +40,13 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.report not in available or not args.folder:
         parser.error(f"unknown report {args.report!r} or missing folder; see --list")
+    from pyspark import SparkConf
     from pyspark.sql import SparkSession
 
-    spark = SparkSession.builder.appName(f"doccorpus-{args.report}").getOrCreate()
+    builder = SparkSession.builder.appName(f"doccorpus-{args.report}")
+    if args.master or not SparkConf().contains("spark.master"):
+        builder = builder.master(args.master or "local[*]")
+    spark = builder.getOrCreate()
     df = available[args.report](spark, args.folder)
     if args.out:
         df.write.mode("overwrite").parquet(args.out)
