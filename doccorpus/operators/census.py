@@ -10,6 +10,8 @@ key ever reaches one task with all its rows.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,24 +58,38 @@ def census_export(census_df: DataFrame) -> DataFrame:
     )
 
 
-def census_csv_files(exported: DataFrame, name_pattern: str = "{source}_summary_per_term.csv") -> DataFrame:
-    """One CSV document per source: a header with an empty first cell, then rows by index.
+def write_census_csv(exported: DataFrame, root: str, name_pattern: str = "{source}_summary_per_term.csv") -> list[str]:
+    """Write one CSV per source, ``root/{source}_summary_per_term.csv``; returns the paths.
 
-    Returns ``(rel_path, content)`` rows for the named-file writer. Cells are
-    quoted by Spark's CSV writer rules (``to_csv``) where needed.
+    Spark's CSV writer streams each source's rows, sorted by row index, from
+    one task into one part file (nothing is gathered into a single row), and
+    the part file is then renamed to the summary name. The header's first
+    cell is empty, as in the summary files.
     """
-    head, tail = name_pattern.split("{source}")
-    line = F.to_csv(F.struct("row_index", "term", "file_format", "n_docs", "source"))
-    per_source = exported.groupBy("source").agg(
-        F.sort_array(F.collect_list(F.struct("row_index", line.alias("line")))).alias("lines")
-    )
-    return per_source.select(
-        F.concat(F.lit(head), F.col("source"), F.lit(tail)).alias("rel_path"),
-        F.concat(
-            F.lit(",term,file_format,n_docs,source\n"),
-            F.array_join(F.transform("lines", lambda x: F.concat(x["line"], F.lit("\n"))), ""),
-        ).alias("content"),
+    from doccorpus.sources import fs
+
+    spark = exported.sparkSession
+    staging = f"{root}/_parts"
+    (
+        exported.repartition("source")
+        .sortWithinPartitions("source", "row_index")
+        .select(F.col("row_index").alias(""), "term", "file_format", "n_docs", "source", F.col("source").alias("_part"))
+        .write.mode("overwrite")
+        .partitionBy("_part")
+        .option("header", True)
+        .option("emptyValue", "")
+        .csv(staging)
     )
+    written = []
+    for folder in fs.list_names(spark, staging):
+        if not folder.startswith("_part="):
+            continue
+        source = unquote(folder[len("_part=") :])
+        parts = [n for n in fs.list_names(spark, f"{staging}/{folder}") if n.startswith("part-")]
+        target = f"{root}/{name_pattern.format(source=source)}"
+        fs.rename(spark, f"{staging}/{folder}/{parts[0]}", target)
+        written.append(target)
+    return written
 
 
 def census_all_sources(census_df: DataFrame) -> DataFrame:

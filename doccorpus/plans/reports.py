@@ -140,11 +140,10 @@ def census_row_mode(spark: SparkSession, folder: str) -> DataFrame:
 def census_export(spark: SparkSession, folder: str) -> DataFrame:
     """The page-mode census numbered per source; one summary CSV per source is written."""
     from doccorpus.session import work_dir
-    from doccorpus.sources.files import write_named_files
 
-    exported = census_ops.census_export(census_ops.census(tables.odata_pages(spark, folder), "page"))
     out = work_dir(spark, "census_export")
-    write_named_files(census_ops.census_csv_files(exported), out)
+    exported = tables.store(census_ops.census_export(census_ops.census(tables.odata_pages(spark, folder), "page")), f"{out}/table")
+    census_ops.write_census_csv(exported, out)
     return exported
 
 

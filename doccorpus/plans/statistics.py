@@ -15,10 +15,9 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from doccorpus.operators.census import census_csv_files, census_export, census_from_listing
+from doccorpus.operators.census import census_export, census_from_listing, write_census_csv
 from doccorpus.operators.listing import dedup_groups, listing
 from doccorpus.operators.texts import corpus_totals
-from doccorpus.sources.files import write_named_files
 
 log = logging.getLogger("doccorpus.statistics")
 
@@ -32,7 +31,7 @@ def run_statistics(spark: SparkSession, pages: DataFrame, texts: DataFrame, out:
     exported = census_export(census_from_listing(flat))
     exported.write.parquet(posixpath.join(out, "census_table"))
     exported = spark.read.parquet(posixpath.join(out, "census_table"))
-    write_named_files(census_csv_files(exported), posixpath.join(out, "census"))
+    write_census_csv(exported, posixpath.join(out, "census"))
 
     audit = flat.groupBy("source").agg(F.count(F.lit(1)).alias("n_records")).join(
         dedup_groups(flat).groupBy("source").agg(F.count(F.lit(1)).alias("n_dedup")), "source", "left"

@@ -48,3 +48,11 @@ def read_text(spark: SparkSession, path: str) -> str | None:
     if not exists(spark, path):
         return None
     return spark.read.text(path, wholetext=True).first()[0]
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give the file at ``source`` the name ``target`` (on the same file system)."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, target)
+    if not fs.rename(src, dst):
+        raise OSError(f"could not rename {source} to {target}")

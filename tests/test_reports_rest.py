@@ -288,21 +288,21 @@ def test_document_versions(spark, folder):
     assert got == want
 
 
-def test_census_csv_text(spark, folder):
+def test_census_csv_text(spark, folder, scratch):
     import csv
-    import io
 
-    from doccorpus.operators.census import census, census_csv_files, census_export
+    from doccorpus.operators.census import census, census_export, write_census_csv
     from doccorpus.sources import tables
 
     exported = census_export(census(tables.odata_pages(spark, folder)))
-    files = {r.rel_path: r.content for r in census_csv_files(exported).collect()}
+    paths = write_census_csv(exported, os.path.join(scratch, "csv"))
     rows = {}
     for r in exported.collect():
         rows.setdefault(r.source, []).append(r)
-    assert set(files) == {f"{s}_summary_per_term.csv" for s in rows}
+    assert sorted(os.path.basename(p) for p in paths) == sorted(f"{s}_summary_per_term.csv" for s in rows)
     for s, rs in rows.items():
-        lines = list(csv.reader(io.StringIO(files[f"{s}_summary_per_term.csv"])))
+        with open(os.path.join(scratch, "csv", f"{s}_summary_per_term.csv"), encoding="utf-8", newline="") as fh:
+            lines = list(csv.reader(fh))
         assert lines[0] == ["", "term", "file_format", "n_docs", "source"]
         body = [[str(r.row_index), str(r.term), r.file_format, str(r.n_docs), r.source] for r in sorted(rs, key=lambda r: r.row_index)]
         assert lines[1:] == body
