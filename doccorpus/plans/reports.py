@@ -661,3 +661,26 @@ def document_versions(spark: SparkSession, folder: str) -> DataFrame:
         F.col("current.last.fetch_id").alias("current_fetch_id"),
         F.col("current.first_at").alias("current_since"),
     )
+
+
+def term_document_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed documents per source and term by the month they were first listed.
+
+    A document is a (source, Id); its first listing is the earliest fetch
+    (ties to the smaller page id and position) and its term the page-mode
+    term there. ``cum_docs`` totals the months up to and including this one.
+    """
+    from pyspark.sql import Window
+
+    from doccorpus.operators.triage import position_key
+
+    flat = listing_ops.listing(tables.odata_pages(spark, folder)).filter(F.col("doc_id").isNotNull())
+    order = F.struct(F.col("fetched_at"), position_key("page_id", "pos").alias("k"))
+    first = flat.groupBy("source", "doc_id").agg(F.min(F.struct(order.alias("o"), F.col("term"))).alias("f"))
+    months = first.select(
+        "source", F.col("f.term").alias("term"), F.date_trunc("month", F.col("f.o.fetched_at")).alias("month")
+    )
+    per_month = months.groupBy("source", "term", "month").agg(F.count(F.lit(1)).alias("n_new_docs"))
+    # One row per (source, term, month): a term's months are few.
+    w = Window.partitionBy("source", "term").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_month.select("source", "term", "month", "n_new_docs", F.sum("n_new_docs").over(w).cast("bigint").alias("cum_docs"))

@@ -329,3 +329,19 @@ def test_current_listing_counts_versions_of_records_without_id(spark):
     assert {tuple(r) for r in current_listing(again_latest, again_versions).collect()} == {
         tuple(r) for r in current_listing(latest, versions).collect()
     }
+
+
+def test_term_document_growth(spark, folder):
+    first = {}
+    for x in brute.listing(folder):
+        if x["doc_id"] is None:
+            continue
+        key = (x["source"], x["doc_id"])
+        order = (x["fetched_at"], x["page_id"], x["pos"])
+        if key not in first or order < first[key][0]:
+            first[key] = (order, x["term"])
+    per = Counter()
+    for (s, _), ((at, _, _), term) in first.items():
+        per[(s, term, (at.year, at.month))] += 1
+    got = {(r.source, r.term, (r.month.year, r.month.month)): r.n_new_docs for r in reports.term_document_growth(spark, folder).collect()}
+    assert got == dict(per)
