@@ -1,8 +1,8 @@
-"""Reference SQL of the reports that plain SQL over the tables can state.
+"""Plain SQL statements of the reports that SQL over the tables can state.
 
 Each ``sql/{report}.sql`` computes the same rows as ``reports.{report}``, in
-DuckDB's dialect, over views named after the tables. The tests run both and
-compare them.
+DuckDB's dialect, over views named after the tables: an independent statement
+of what the report returns. The tests run both and compare them.
 """
 
 from __future__ import annotations
@@ -12,8 +12,8 @@ import os
 SQL_DIR = os.path.join(os.path.dirname(os.path.abspath(__file__)), "sql")
 
 
-def reference_sql() -> dict[str, str]:
-    """Report name to its reference SQL."""
+def report_sql() -> dict[str, str]:
+    """Report name to its SQL statement."""
     out = {}
     for name in sorted(os.listdir(SQL_DIR)):
         if name.endswith(".sql"):
