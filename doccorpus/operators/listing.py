@@ -197,17 +197,19 @@ def name_collisions(pages: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_docs(pages: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog estimates of distinct document ids and paths per source.
-
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps the
-    estimates well inside 5% of the exact counts at any scale, with a sketch
-    of a few kilobytes per source and no shuffle of the records themselves.
+def approx_distinct_docs(pages: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Sketch estimates of distinct document ids and paths per source.
+
+    One HyperLogLog sketch (Apache DataSketches, ``2**lg_config_k`` buckets)
+    per source and column: its relative standard error is about
+    ``1.04 / sqrt(2**lg_config_k)``, 0.4% at the default, so estimates stay
+    well inside 5% of the exact counts; only the sketches, a few tens of
+    kilobytes each, are shuffled, never the records.
     """
     flat = valid_pages(pages, ID_PATH_RECORD).select(F.col("entity").alias("source"), F.explode("page.value").alias("r"))
     return flat.groupBy("source").agg(
-        F.approx_count_distinct("r.Id", rsd).alias("approx_ids"),
-        F.approx_count_distinct("r.FilePath", rsd).alias("approx_paths"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("r.Id", lg_config_k)).alias("approx_ids"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("r.FilePath", lg_config_k)).alias("approx_paths"),
     )
 
 
