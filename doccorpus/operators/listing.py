@@ -86,11 +86,6 @@ def listing_row_term(pages: DataFrame, **kw) -> DataFrame:
     )
 
 
-def write_listing(listing_df: DataFrame, path: str) -> None:
-    """Store the listing as Parquet partitioned by source."""
-    listing_df.write.mode("overwrite").partitionBy("source").parquet(path)
-
-
 def dedup_groups(flat: DataFrame, term_col: str = "term") -> DataFrame:
     """Groups of equal records: same source, term, file format and record struct.
 

@@ -103,11 +103,6 @@ def page_archive(pages: DataFrame) -> DataFrame:
     )
 
 
-def write_page_archive(archive: DataFrame, path: str) -> None:
-    """Store the page table as Parquet partitioned by entity (one overwrite per run)."""
-    archive.write.mode("overwrite").partitionBy("entity").parquet(path)
-
-
 def retry_resolution(pages: DataFrame) -> DataFrame:
     """Per request URL: attempts, bad responses and the first usable response."""
     valid = parse_page("body", ID_RECORD).getField("value").isNotNull()
