@@ -137,12 +137,48 @@ def pending(decided: DataFrame) -> DataFrame:
     )
 
 
+_ID_SPAN = 1 << 64
+_ID_SHIFT = 1 << 63
+
+
+def _dec(n: int):
+    """An integer literal as ``decimal(38,0)`` (wider than a bigint literal allows)."""
+    return F.lit(str(n)).cast("decimal(38,0)")
+
+
+def fetch_order_key(fetched_at: str = "fetched_at", fetch_id: str = "fetch_id"):
+    """(fetched_at, fetch_id) as one ordered ``decimal(38,0)``: later fetch first, ties to the larger id."""
+    dec = "decimal(38,0)"
+    return F.unix_micros(F.col(fetched_at)).cast(dec) * _dec(_ID_SPAN) + (F.col(fetch_id).cast(dec) + _dec(_ID_SHIFT))
+
+
+def fetch_id_of(key: str):
+    """The fetch id packed in a ``fetch_order_key``."""
+    k = F.col(key)
+    span = _dec(_ID_SPAN)
+    return (k - F.floor(k / span) * span - _dec(_ID_SHIFT)).cast("bigint")
+
+
 def latest_fetch_by_path(raw: DataFrame) -> DataFrame:
-    """Per (source, file_path): the latest fetch attempt (ties to the larger fetch_id) and attempt counts."""
-    return raw.groupBy("source", "file_path").agg(
-        F.max(F.struct("fetched_at", "fetch_id", "http_status", "error")).alias("last"),
+    """Per (source, file_path): the latest fetch attempt (ties to the larger fetch_id) and attempt counts.
+
+    The choice is a max over a packed numeric key, a hash aggregate with
+    map-side combine; the chosen attempt's status and error are then joined
+    back on its unique fetch id. Document bytes are never read.
+    """
+    keys = raw.select("source", "file_path", "fetch_id", "fetched_at", "http_status", "error")
+    chosen = keys.groupBy("source", "file_path").agg(
+        F.max(fetch_order_key()).alias("_k"),
         F.count(F.lit(1)).alias("n_prior"),
         F.count_if(F.col("http_status") == 200).alias("n_ok"),
+    ).select("source", "file_path", fetch_id_of("_k").alias("fetch_id"), "n_prior", "n_ok")
+    details = keys.select("fetch_id", "fetched_at", "http_status", "error")
+    return chosen.join(details, "fetch_id").select(
+        "source",
+        "file_path",
+        F.struct("fetched_at", "fetch_id", "http_status", "error").alias("last"),
+        "n_prior",
+        "n_ok",
     )
 
 
