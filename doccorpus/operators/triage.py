@@ -138,7 +138,12 @@ def pending(decided: DataFrame) -> DataFrame:
 
 
 def latest_fetch_by_path(raw: DataFrame) -> DataFrame:
-    """Per (source, file_path): the latest fetch attempt (ties to the larger fetch_id) and attempt counts."""
+    """Per (source, file_path): the latest fetch attempt (ties to the larger fetch_id) and attempt counts.
+
+    One shuffle of the fetch keys: the max over a struct carrying status and
+    error is a sort-based partial aggregate, which costs less than choosing
+    by a packed key and joining the attempt back (a second shuffle).
+    """
     return raw.groupBy("source", "file_path").agg(
         F.max(F.struct("fetched_at", "fetch_id", "http_status", "error")).alias("last"),
         F.count(F.lit(1)).alias("n_prior"),
