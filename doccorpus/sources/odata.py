@@ -3,8 +3,9 @@
 * ``spark.read.format("odata")`` pages through each configured entity from its
   start cursor, following ``odata.nextLink`` until a page has none. Each entity
   is one input partition (a cursor chain is sequential), or, with ``splitIds``,
-  one partition per id range, since a cursor is the last id of the page before. Every response is
-  returned, bad ones too, as rows shaped like the page archive; a page without
+  one partition per id range, since a cursor is the last id of the page before.
+  Every response is returned, bad ones too, as rows shaped like the page
+  archive; a page without
   ``value`` is requested again after a bounded, growing wait, and an entity that
   runs out of retries ends with a row flagged ``gave_up``.
 * ``entity_counts`` asks the ``/$count`` endpoint of each entity for an id range.
