@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes.
 
 A text's prefix array holds, for each position, the sum of its code points times
-powers of a base, modulo a prime. The hash of any span then takes two look-ups,
+powers of a base, modulo 2**64. The hash of any span then takes two look-ups,
 so spans compare in constant time and the longest common extension of two
 positions is found by binary search. A fingerprint samples the hashes of all
 short spans of the text, so likeness of texts shows as likeness of fingerprints.
@@ -23,64 +23,55 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from doccorpus.llm.common import col, pieces
 from doccorpus.session import ship_package
 
-PRIME, BITS = np.uint64(2**31 - 1), np.uint64(31)
-BASES = (1_000_003, 998_244_353)  # two bases together make chance equality of spans negligible
+BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 SPAN, SHORT_SPAN, SHORT_TEXT = 12, 4, 64
 BINS = 64
 
 
-def reduced(x: np.ndarray) -> np.ndarray:
-    """``x`` modulo the prime, which is one less than a power of two, so that shifts replace divisions."""
-    x = (x & PRIME) + (x >> BITS)
-    x = (x & PRIME) + (x >> BITS)
-    return np.where(x == PRIME, np.uint64(0), x)
+def mixed(x: np.ndarray) -> np.ndarray:
+    """Well-spread 64-bit values, distinct for distinct inputs."""
+    x = (x ^ x >> np.uint64(30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ x >> np.uint64(27)) * np.uint64(0x94D049BB133111EB)
+    return x ^ x >> np.uint64(31)
 
 
 class Powers:
-    """Powers of the bases and of their inverses modulo the prime, as far as any text so far needed."""
+    """Powers of the base and of its inverse, as far as any text so far needed."""
 
     def __init__(self) -> None:
-        p = int(PRIME)
-        self.steps = [*BASES, *(pow(b, -1, p) for b in BASES)]
-        self.table = np.ones((4, 1), np.uint64)
+        self.table = np.ones((2, 1), np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
         while (m := self.table.shape[1]) < n:
-            jump = np.array([[pow(b, m, int(PRIME))] for b in self.steps], np.uint64)
-            self.table = np.hstack([self.table, reduced(self.table * jump)])
+            jump = np.array([[pow(b, m, 2**64)] for b in (BASE, pow(BASE, -1, 2**64))], np.uint64)
+            self.table = np.hstack([self.table, self.table * jump])
         return self.table[:, :n]
 
 
 POWERS = Powers()
+SYMBOLS = mixed(np.arange(1, 0x110001, dtype=np.uint64))  # the value that stands for each code point
 
 
 class HashedText:
-    """A text with its prefix arrays."""
+    """A text with its prefix array."""
 
     def __init__(self, text: str):
-        self.codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
-        n = len(self.codes)
-        terms = reduced((self.codes.astype(np.uint64) + np.uint64(1)) * POWERS.upto(n + 1)[:2, :n])
-        self.prefix = np.zeros((2, n + 1), np.uint64)
-        np.cumsum(terms, axis=1, out=self.prefix[:, 1:])
+        codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
+        self.prefix = np.zeros(len(codes) + 1, np.uint64)
+        np.cumsum(SYMBOLS[codes] * POWERS.upto(len(codes) + 1)[0, :-1], out=self.prefix[1:])
 
     def __len__(self) -> int:
-        return len(self.codes)
+        return len(self.prefix) - 1
 
-    def span(self, start: int, end: int) -> tuple[int, int]:
+    def span(self, start: int, end: int) -> int:
         """The hash of the span, the same wherever in a text it stands."""
-        down = POWERS.upto(start + 1)[2:, start]
-        a, b = reduced(reduced(self.prefix[:, end] - self.prefix[:, start]) * down)
-        return int(a), int(b)
+        return (int(self.prefix[end]) - int(self.prefix[start])) * int(POWERS.upto(start + 1)[1, start]) % 2**64
 
     def spans(self, length: int) -> np.ndarray:
-        """64-bit hashes of all spans of ``length`` code points (of the whole text if it is shorter)."""
+        """Hashes of all spans of ``length`` code points (of the whole text if it is shorter)."""
         length = min(length, len(self))
         n = len(self) - length + 1
-        both = reduced(reduced(self.prefix[:, length:] - self.prefix[:, :n]) * POWERS.upto(n)[2:])
-        mixed = (both[0] << BITS | both[1]) * np.uint64(0x9E3779B97F4A7C15)
-        mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-        return mixed ^ mixed >> np.uint64(32)
+        return mixed((self.prefix[length:] - self.prefix[:n]) * POWERS.upto(n)[1])
 
 
 def common_extension(a: HashedText, i: int, b: HashedText, j: int) -> int:
@@ -111,7 +102,7 @@ def fingerprint(text: HashedText) -> str:
         ends = np.append(at[1:], len(hashes))
         full = at < ends
         bins[full] = hashes[at[full]] % np.uint64(255) + np.uint64(1)
-    return f"{len(text) % 2**32:08x}{whole[0]:08x}{whole[1]:08x}{bins.tobytes().hex()}"
+    return f"{len(text) % 2**32:08x}{whole:016x}{bins.tobytes().hex()}"
 
 
 def likeness(a: str, b: str) -> float:

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from doccorpus.llm.common import map_texts
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
 
 # Words in these letters need no normalisation but lower case, so the model can be asked directly.
 SIMPLE = re.compile(r"[!-~À-ÖØ-öø-ÿ]+")
@@ -42,14 +42,14 @@ class WordCounts(dict):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.letters = _byte_letters()
+        self.letters = {b: letter for b, letter in _byte_letters().items() if chr(b) != letter}
         self.parts: dict[str, int] = {}
 
     def __missing__(self, word: bytes) -> int:
         if len(self) >= CACHED_WORDS:
             self.clear()
         text = word.decode("utf-8", "replace")
-        if SIMPLE.fullmatch(text) and "<|" not in text and not re.search("[ªµº²³¹¼½¾]", text):
+        if SIMPLE.fullmatch(text) and "<|" not in text:
             count = sum(map(self.part, PARTS.findall(text.lower())))
         else:
             count = len(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -60,7 +60,7 @@ class WordCounts(dict):
         if (count := self.parts.get(text)) is None:
             if len(self.parts) >= CACHED_WORDS:
                 self.parts.clear()
-            spelled = "".join(self.letters[b] for b in text.encode())
+            spelled = text if text.isascii() else text.encode().decode("latin-1").translate(self.letters)
             count = self.parts[text] = len(self.tokenizer.model.tokenize(spelled))
         return count
 
