@@ -42,3 +42,25 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 
     pages = read(spark, folder, "pages")
     return extract_main_text(pages, also=["url"]).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Perplexity of every document under a model of trusted text, and whether its language's limit allows it."""
+    from doccorpus.llm.quality import classify, fit
+
+    docs = read(spark, folder, "documents")
+    return classify(docs, fit(docs, read(spark, folder, "labels")))
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a near copy of a benchmark item."""
+    from doccorpus.llm.contamination import find_passages
+
+    return find_passages(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and where each document stands in a mixture that repeats no source more than four times."""
+    from doccorpus.llm.mixing import mix_sources
+
+    return mix_sources(read(spark, folder, "documents")).drop("text")
