@@ -64,3 +64,10 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.llm.mixing import mix_sources
 
     return mix_sources(read(spark, folder, "documents")).drop("text")
+
+
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with the group of near copies that it belongs to."""
+    from doccorpus.llm.similar import near_copies
+
+    return near_copies(read(spark, folder, "documents"))
