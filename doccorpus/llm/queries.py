@@ -71,3 +71,10 @@ def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.llm.similar import near_copies
 
     return near_copies(read(spark, folder, "documents"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a language model learned from four fifths of them."""
+    from doccorpus.llm.language_model import score_texts
+
+    return score_texts(read(spark, folder, "documents"))
