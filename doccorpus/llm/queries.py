@@ -78,3 +78,10 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.llm.language_model import score_texts
 
     return score_texts(read(spark, folder, "documents"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What removing every repeated 100-byte string leaves of each document."""
+    from doccorpus.llm.repeats import remove_repeats
+
+    return remove_repeats(read(spark, folder, "documents"))

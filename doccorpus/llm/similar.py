@@ -14,7 +14,7 @@ The join is exact and works in three steps.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -73,26 +73,34 @@ def set_hash(hashes: np.ndarray) -> int:
     return (xxhash.xxh3_64_intdigest(hashes.tobytes()) >> 1 | 1) if len(hashes) else 0
 
 
-def _bucket_rows(docs: DataFrame, buckets: int, id_col: str, text_col: str) -> DataFrame:
+def shingle_set(text: str) -> tuple[np.ndarray, int]:
+    """The text's shingles with the hash of the whole set."""
+    own = shingles(text)
+    return own, set_hash(own)
+
+
+def bucket_rows(docs: DataFrame, hashed: Callable[[str], tuple[np.ndarray, int]], id_col: str, text_col: str) -> DataFrame:
     """Per batch of documents and bucket of the hash range: the low halves of the hashes, document after document.
 
     ``sizes`` tells how many belong to each document. The first bucket's row also
-    carries what is known of the documents themselves.
+    carries the ids and the documents' own hashes. ``hashed`` gives a text's sorted
+    hashes and its own one.
     """
+    buckets = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     step = 2**64 // buckets + 1
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_id = TaskContext.get().partitionId() << 32
         edges = np.array([step * k for k in range(1, buckets)], np.uint64)
         for batch in pieces(batches):
-            sets = [shingles(text or "") for text in batch.column(1).to_pylist()]
+            sets, own = zip(*(hashed(text or "") for text in batch.column(1).to_pylist()))
             cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in sets])
             rows = []
             for k in range(buckets):
                 low = [s[a:b].astype(np.uint32) for s, a, b in zip(sets, cuts[:, k], cuts[:, k + 1])]
                 rows.append((np.concatenate(low).tobytes(), (cuts[:, k + 1] - cuts[:, k]).astype(np.int32).tobytes()))
             first = pa.array([batch.column(0).to_pylist()] + [None] * (buckets - 1), pa.list_(pa.int64()))
-            marks = pa.array([[set_hash(s) for s in sets]] + [None] * (buckets - 1), pa.list_(pa.int64()))
+            marks = pa.array([list(own)] + [None] * (buckets - 1), pa.list_(pa.int64()))
             hashes, sizes = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch_id] * buckets), pa.array(range(buckets), pa.int32()), pa.array(hashes), pa.array(sizes), first, marks],
@@ -104,7 +112,7 @@ def _bucket_rows(docs: DataFrame, buckets: int, id_col: str, text_col: str) -> D
     return docs.select(col(id_col).cast("long"), col(text_col)).mapInArrow(run, kind)
 
 
-def _count_bucket(table: pa.Table) -> pa.Table:
+def count_bucket(table: pa.Table) -> pa.Table:
     """Replace each hash by the number of documents that have it, up to 255."""
     parts = [np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()]
     _, which, counts = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
@@ -114,8 +122,8 @@ def _count_bucket(table: pa.Table) -> pa.Table:
     return table.set_column(2, "hashes", counted)
 
 
-def _gather_batch(table: pa.Table) -> pa.Table:
-    """One row per document: id, set hash, set size, and the counts of its shingles if it can have a partner."""
+def gather_batch(table: pa.Table, least: float) -> pa.Table:
+    """One row per document: id, own hash, number of hashes, and their counts if at least that share is found elsewhere."""
     table = table.sort_by("bucket")
     counts = [np.frombuffer(h, np.uint8) for h in table["hashes"].to_pylist()]
     sizes = np.stack([np.frombuffer(s, np.int32) for s in table["sizes"].to_pylist()])
@@ -124,7 +132,7 @@ def _gather_batch(table: pa.Table) -> pa.Table:
     kept = []
     for d in range(len(ids)):
         own = np.concatenate([c[e[d] - s[d] : e[d]] for c, s, e in zip(counts, sizes, ends)])
-        kept.append(own.tobytes() if len(own) and 4 * np.count_nonzero(own > 1) >= 3 * len(own) else None)
+        kept.append(own.tobytes() if np.count_nonzero(own > 1) >= max(1, least * len(own)) else None)
     return pa.table(
         {"id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int64()), "n": sizes.sum(axis=0).astype(np.int64), "counts": pa.array(kept, pa.binary())}
     )
@@ -274,10 +282,13 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     spark = docs.sparkSession
     ship_package(spark)
     folder = work_dir(spark, "near-copies")
-    buckets = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    packed = _bucket_rows(docs, buckets, id_col, text_col)
-    counted = packed.groupBy("bucket").applyInArrow(_count_bucket, packed.schema)
-    gathered = counted.groupBy("batch").applyInArrow(_gather_batch, "id long, mark long, n long, counts binary")
+    packed = bucket_rows(docs, shingle_set, id_col, text_col)
+    counted = packed.groupBy("bucket").applyInArrow(count_bucket, packed.schema)
+
+    def possible_partners(table: pa.Table) -> pa.Table:
+        return gather_batch(table, 0.75)
+
+    gathered = counted.groupBy("batch").applyInArrow(possible_partners, "id long, mark long, n long, counts binary")
     rows = store(gathered, f"{folder}/rows")
 
     copied = rows.filter("counts is not null")
