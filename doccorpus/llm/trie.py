@@ -77,8 +77,9 @@ def _smoothed(grams: np.ndarray, counts: np.ndarray) -> list[tuple[np.ndarray, n
 
 
 def _quantised(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """One byte per value and the 256 levels they stand for, at even shares of the values."""
-    levels = np.quantile(values, np.linspace(0, 1, 256)).astype(np.float32)
+    """One byte per value and the 256 levels they stand for: half at even shares of the values, half at even steps."""
+    steps = np.linspace(values.min(), values.max(), 128)
+    levels = np.sort(np.concatenate([np.quantile(values, np.linspace(0, 1, 128)), steps])).astype(np.float32)
     nearest = np.clip(np.searchsorted((levels[1:] + levels[:-1]) / 2, values), 0, 255)
     return nearest.astype(np.uint8), levels
 
