@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
+    MapType,
     BooleanType,
     DataType,
     IntegerType,
@@ -99,13 +100,24 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_page(body: Column | str, record: DataType = LISTING_RECORD) -> Column:
-    """Parse a body into the page envelope; a bad body gives a null ``value``."""
-    return F.from_json(_col(body), page_schema(record))
+    """Parse a body into the page envelope; a bad body gives null."""
+    return _only_value(body, page_schema(record))
 
 
 def is_json_object(body: Column | str) -> Column:
     """True when the body is a complete JSON object (white space around it allowed)."""
-    return F.json_object_keys(_col(body)).isNotNull()
+    return _only_value(body, MapType(StringType(), StringType())).isNotNull()
+
+
+def _only_value(body: Column | str, kind: DataType) -> Column:
+    """The body as one JSON value of type ``kind``; null if it is anything else.
+
+    Spark's parser stops after the first value and takes single quotes. Reading the
+    body as the only element of an array shows what follows it. The filter keeps
+    the parse in one place, so it runs once.
+    """
+    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), ArrayType(kind), {"allowSingleQuotes": "false"})
+    return F.get(F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
 
 
 def entity_of_metadata(meta: Column | str) -> Column:

@@ -77,6 +77,7 @@ def write_census_csv(exported: DataFrame, root: str, name_pattern: str = "{sourc
         .write.mode("overwrite")
         .partitionBy("_part")
         .option("header", True)
+        .option("maxRecordsPerFile", 0)  # one file per source, whatever the session's setting
         .option("emptyValue", "")
         .csv(staging)
     )

@@ -81,6 +81,8 @@ def chain_order(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             F.col("t_done").alias("done"),
         )
         state = state.filter(F.col("done")).unionByName(jumped).checkpoint()
+    else:  # each round doubles the distance covered, so only links that lead in a circle get here
+        raise ValueError("next links lead in a circle: their pages have no first one")
     return state.select(
         "entity", "cursor", "next_cursor", F.col("anc").alias("head_cursor"), F.col("dist").alias("depth")
     )

@@ -27,8 +27,11 @@ def _dict_value(doc, key: str):
     double = F.regexp_extract(doc, pattern, 2)
     found = doc.rlike(pattern)
     raw = F.when(found, F.when(single != "", single).otherwise(double))
-    # Undo the escapes Python's repr adds to quotes and backslashes.
-    return F.regexp_replace(raw, r"\\(['\"\\])", "$1")
+    # Python's escapes are JSON's, but for quotes and two-digit codes.
+    text = F.regexp_replace(F.regexp_replace(raw, r"\\'", "'"), r'(?<!\\)"', r'\\"')
+    text = F.regexp_replace(text, r"(?<!\\)((?:\\\\)*)\\x([0-9a-f]{2})", r"$1\\u00$2")
+    decoded = F.from_json(F.concat(F.lit('{"text":"'), text, F.lit('"}')), "text string")["text"]
+    return F.coalesce(decoded, F.regexp_replace(raw, r"\\(['\"\\])", "$1"))
 
 
 def error_log_parse(errors: DataFrame) -> DataFrame:
