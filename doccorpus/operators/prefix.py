@@ -2,9 +2,11 @@
 
 A window ``partitionBy(source).orderBy(name)`` puts every file of a source in
 one task; one source may hold a third of the corpus. Instead the rows are
-range-partitioned on the full ordering key (balanced by sampling), each range
-is summed locally, the small table of range totals is turned into offsets, and
-each row adds its range's offset to its local running total.
+range-partitioned on the full ordering key (balanced by sampling) and written
+once with their range's number. From that one table, each range is summed
+locally, the small table of range totals is turned into offsets, and each row
+adds its range's offset to its local running total. Reading the stored ranges
+matters: partitioning the rows a second time could draw other borders.
 """
 
 from __future__ import annotations
@@ -14,6 +16,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from doccorpus.session import work_dir
+from doccorpus.sources.tables import store
+
 
 def running_sums(
     df: DataFrame,
@@ -32,7 +37,7 @@ def running_sums(
     spark = df.sparkSession
     n = num_ranges or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
     keys = [*group_cols, *order_cols]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id())
+    ranged = store(df.repartitionByRange(n, *keys).withColumn("_range", F.spark_partition_id()), work_dir(spark, "ranges"))
 
     local_w = Window.partitionBy("_range", *group_cols).orderBy(*order_cols)
     local = ranged.select(

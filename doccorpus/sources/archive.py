@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from doccorpus.operators.prefix import running_sums
 from doccorpus.sources import fs
 
 
@@ -30,9 +31,9 @@ def _source_of(path_col):
 def read_page_files(spark: SparkSession, folder: str, glob: str = "*.json") -> DataFrame:
     """Archived JSON pages as (page_id, request_url, fetched_at, http_status, body, page_name).
 
-    The page id is a 63-bit hash of the file path (stable across reads), the
-    fetch time is the file's modification time; the request is not stored in
-    the file, so request_url and http_status are null.
+    The fetch time is the file's modification time, and page ids follow it
+    (then the path). The request is not stored in the file, so request_url and
+    http_status are null.
     """
     files = (
         spark.read.format("binaryFile")
@@ -40,8 +41,9 @@ def read_page_files(spark: SparkSession, folder: str, glob: str = "*.json") -> D
         .option("recursiveFileLookup", "true")
         .load(folder)
     )
-    return files.select(
-        F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
+    numbered = running_sums(files.select("path", "modificationTime", "content"), [], ["modificationTime", "path"], [])
+    return numbered.select(
+        (F.col("row_index") + 1).alias("page_id"),
         F.lit(None).cast("string").alias("request_url"),
         F.col("modificationTime").alias("fetched_at"),
         F.lit(None).cast("int").alias("http_status"),

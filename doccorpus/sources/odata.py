@@ -222,21 +222,25 @@ def read_listing(spark: SparkSession, entities, **options) -> DataFrame:
     return reader.load()
 
 
-def to_page_archive(crawl: DataFrame) -> DataFrame:
-    """Crawl rows in the shape of the page archive (``odata_pages``), ready to be written.
+def to_page_archive(crawl: DataFrame, after: int = 0) -> DataFrame:
+    """Rows of a stored crawl in the shape of the page archive (``odata_pages``), ready to be appended.
 
-    The page id is a 63-bit hash of the response's identity (entity, split,
-    sequence, attempt, URL and fetch time), stable once the crawl is stored.
+    Page ids follow the order in which responses arrived and start above
+    ``after``, the archive's largest id so far. The column ``gave_up`` stays:
+    where it is true, the entity's listing ends before its last page.
     """
     from pyspark.sql import functions as F
 
-    key = F.xxhash64("entity", "split", "seq", "attempt", "request_url", "fetched_at")
-    return crawl.select(
-        key.bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("page_id"),
+    from doccorpus.operators.prefix import running_sums
+
+    numbered = running_sums(crawl, [], ["fetched_at", "entity", "split", "seq", "attempt"], [])
+    return numbered.select(
+        (F.col("row_index") + 1 + after).alias("page_id"),
         "request_url",
         "fetched_at",
         "http_status",
         "body",
+        "gave_up",
     )
 
 

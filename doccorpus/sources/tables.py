@@ -89,25 +89,19 @@ def table_path(folder: str, name: str) -> str:
 HEAVY = {"odata_pages", "meta_pages", "raw_docs", "text_files"}
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch scan over all cores when it yields fewer splits than cores.
-
-    A large table already arrives in far more splits than there are cores
-    and is left alone; a small table stored as a single row group would
-    otherwise parse every body or document in one task.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+# Session setting: deal the rows of heavy tables out to this many tasks after the scan. Unset by default.
+SPREAD_KEY = "spark.doccorpus.spreadRows"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one crawl table with its declared schema (heavy tables spread over the cores)."""
+    """Read one crawl table with its declared schema.
+
+    Rows are worked on where they are read. Only a table stored as a few huge
+    row groups, which one task each must read, gains from ``SPREAD_KEY``.
+    """
     df = spark.read.schema(SCHEMAS[name]).parquet(table_path(folder, name))
-    return spread(df) if name in HEAVY else df
+    tasks = spark.conf.get(SPREAD_KEY, None)
+    return df.repartition(int(tasks)) if tasks and name in HEAVY else df
 
 
 def odata_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from doccorpus.operators import extraction as ex
@@ -50,3 +51,15 @@ def test_csv_logs(spark, scratch):
     rows = archive.read_log_csv(spark, path, "doc string, error string").collect()
     assert [(r.doc, r.error) for r in rows] == [("{'Id': 1, 'FilePath': 'x/a.doc'}", "first line\nsecond, line")]
     assert archive.read_log_csv(spark, os.path.join(scratch, "missing.csv"), "doc_name string").count() == 0
+
+
+def test_named_files_reach_plain_paths_and_uris_alike(spark, scratch):
+    files = spark.createDataFrame([("a/1.txt", "one"), ("b c.txt", "two")], "rel_path string, content string")
+    for root in (f"{scratch}/plain", f"file:{scratch}/short", f"file://{scratch}/long"):
+        write_named_files(files, root)
+        write_named_files(files, root)
+    for name in ("plain", "short", "long"):
+        found = {os.path.relpath(os.path.join(d, f), f"{scratch}/{name}") for d, _, fs in os.walk(f"{scratch}/{name}") for f in fs}
+        assert found == {"a/1.txt", "b c.txt"}
+    with pytest.raises(Exception, match="nowhere"):
+        write_named_files(files, "nowhere://host/folder")

@@ -96,3 +96,6 @@ def test_split_crawl_covers_the_chain_once_and_feeds_the_reports(spark, scratch)
     archive = to_page_archive(spark.createDataFrame(crawl))
     rows = census(archive).collect()
     assert sum(r.n_docs for r in rows) == 7
+    more = to_page_archive(spark.createDataFrame(crawl), after=4).orderBy("page_id").collect()
+    assert [r.page_id for r in more] == [5, 6, 7, 8] and not any(r.gave_up for r in more)
+    assert [r.fetched_at for r in more] == sorted(r.fetched_at for r in crawl)

@@ -43,12 +43,10 @@ def test_triage_has_no_window_or_sort_aggregate(spark, sf001):
     assert "Window" not in plan and "SortAggregate" not in plan
 
 
-def test_chosen_documents_are_filtered_in_place(spark, sf001):
+def test_few_chosen_documents_are_filtered_in_place(spark, sf001, scratch):
     raw = tables.raw_docs(spark, sf001)
-    wanted = raw.filter(F.col("http_status") == 200).select("fetch_id")
-    plan = _plan(open_chosen(raw, wanted, 10))
-    assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
-    large = _plan(open_chosen(raw, wanted, 10, limit=0))
-    # Beyond the bound the join happens after extraction: no exchange carries the bytes.
-    below_python = large.split("MapInArrow", 1)[1]
-    assert "Exchange hashpartitioning(fetch_id" not in below_python
+    wanted = tables.store(raw.filter(F.col("http_status") == 200).select("fetch_id"), scratch)
+    plan = _plan(open_chosen(raw, wanted))
+    # Below the Python step the bytes meet the ids where they were read: no exchange carries them.
+    below_python = plan.split("MapInArrow", 1)[1]
+    assert "BroadcastHashJoin" in below_python and "Exchange hashpartitioning" not in below_python

@@ -130,3 +130,18 @@ def test_running_sums_across_many_ranges(spark):
         n, total = acc.get(g, (0, 0))
         acc[g] = (n + 1, total + v)
         assert got[(g, k)] == (n, total + v)
+
+
+def test_running_sums_equal_a_window_on_many_rows(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from doccorpus.operators.prefix import running_sums
+
+    df = spark.range(300_000).select(
+        (F.col("id") % 3).alias("g"), F.sha1(F.col("id").cast("string")).alias("k"), (F.col("id") % 11).alias("v"), F.lit("x").alias("more")
+    )
+    order = Window.partitionBy("g").orderBy("k")
+    want = df.select("k", (F.row_number().over(order) - 1).alias("n"), F.sum("v").over(order).alias("s"))
+    got = running_sums(df, ["g"], ["k"], ["v"], num_ranges=23)
+    assert got.join(want, "k").filter("row_index = n and cum_v = s").count() == 300_000
