@@ -349,12 +349,10 @@ def content_kinds(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.operators import extraction as ex
     from doccorpus.session import work_dir
 
-    extracted = _extracted(spark, folder)
     out = work_dir(spark, "content_kinds")
-    extracted.filter(F.col("kind").isin("empty", "other")).select("doc_name").distinct().write.parquet(
-        f"{out}/quarantine"
-    )
-    return ex.content_kinds(extracted)
+    kinds = tables.store(ex.content_kinds(_extracted(spark, folder)), f"{out}/kinds")
+    kinds.filter(F.col("kind").isin("empty", "other")).select("doc_name").distinct().write.parquet(f"{out}/quarantine")
+    return kinds
 
 
 def extract_docx_body(spark: SparkSession, folder: str) -> DataFrame:
@@ -386,17 +384,15 @@ def extract_doc_legacy(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_extraction(spark: SparkSession, folder: str) -> DataFrame:
-    """Texts table of every successful fetch; texts and quarantine names are written."""
+    """Texts table of every successful fetch; each document's latest text and quarantine names are written."""
     from doccorpus.operators import extraction as ex
     from doccorpus.session import work_dir
     from doccorpus.sources.files import write_named_files
 
     out = work_dir(spark, "document_extraction")
     result = tables.store(ex.document_extraction(_extracted(spark, folder)), f"{out}/texts")
-    stored = result.filter(F.col("outcome") == "extracted").select(
-        F.concat_ws("/", "source", F.concat("doc_name", F.lit(".txt"))).alias("rel_path"), F.col("text").alias("content")
-    )
-    write_named_files(stored, f"{out}/files")
+    fetched = tables.raw_docs(spark, folder).select("fetch_id", "fetched_at")
+    write_named_files(ex.text_files_out(ex.text_store(result.join(fetched, "fetch_id"))), f"{out}/files")
     result.filter(F.col("outcome") == "corrupt").select("doc_name").distinct().write.parquet(f"{out}/quarantine")
     return result
 
@@ -433,6 +429,13 @@ def crawl_chain_order(spark: SparkSession, folder: str) -> DataFrame:
     return chain_order(chain_nodes(tables.odata_pages(spark, folder)))
 
 
+def crawl_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """Every request a fresh crawl of the archived listings makes, and where it would fail."""
+    from doccorpus.operators.replay import crawl_replay as replay
+
+    return replay(tables.odata_pages(spark, folder))
+
+
 def resume_cursors(spark: SparkSession, folder: str) -> DataFrame:
     """Where each crawl chain must restart; saved for the next crawl."""
     from doccorpus.operators.chains import chain_nodes, chain_order, resume_cursors as resume
