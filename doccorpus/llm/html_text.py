@@ -163,7 +163,7 @@ def _after(page: str, tag: str, at: int) -> int:
 
 
 def main_text(page: str) -> str:
-    """The article of a page: its blocks in page order, one per line; empty if there is none."""
+    """The article of a page: its blocks in page order, parted by an empty line; empty if there is none."""
     blocks = _blocks(page)
     for holder, text, linked in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3) if holder.tag not in HEADINGS else 0.5
@@ -191,7 +191,7 @@ def main_text(page: str) -> str:
             lines.append(text)
         elif near and holder.parent is near and (holder.tag in HEADINGS or holder.tag == "p" and linked < len(text) / 4):
             lines.append(text)  # headings and paragraphs beside the container
-    return "\n".join(lines)
+    return "\n\n".join(lines)
 
 
 def _line(element: Element | None) -> list[Element]:
@@ -209,7 +209,7 @@ def extract_main_text(
     """Each page's id, the columns named in ``also``, and ``text``, its main text.
 
     White space inside a block becomes one space, character references are decoded,
-    blocks are joined by line feeds. A null, empty or textless page gives an empty
+    blocks are joined by two line feeds. A null, empty or textless page gives an empty
     text. Cut-off markup is read as far as it goes. Repeated rows are each answered.
     """
 
