@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from doccorpus.llm.common import col, pieces
 from doccorpus.llm.fingerprints import POWERS, SYMBOLS, mixed
-from doccorpus.llm.similar import bucket_rows, count_bucket, gather_batch
+from doccorpus.llm.similar import bucket_rows, gather_batch
 from doccorpus.session import ship_package, work_dir
 from doccorpus.sources.tables import store
 
@@ -77,41 +77,64 @@ def _edges(buckets: int) -> np.ndarray:
     return np.array([(2**64 // buckets + 1) * k for k in range(1, buckets)], np.uint64)
 
 
+def _count_in_texts(table: pa.Table) -> pa.Table:
+    """Replace each hash by how often it occurs in different texts, up to 255; whole copies count as one text."""
+    hashes = np.concatenate([np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()])
+    sizes = [np.frombuffer(s, np.int32) for s in table["sizes"].to_pylist()]
+    marks = [np.array(m, np.int64) for m in table["marks"].to_pylist()]
+    marks = np.concatenate([m[s > 0] if len(m) == len(s) else m for m, s in zip(marks, sizes)])
+    kept = np.zeros(len(marks), bool)
+    kept[np.unique(marks, return_index=True)[1]] = True
+    lengths = np.concatenate(sizes)
+    values, counts = np.unique(hashes[np.repeat(kept, lengths[lengths > 0])], return_counts=True)
+    found = np.minimum(counts, 255).astype(np.uint8)[np.searchsorted(values, hashes)]
+    ends = np.cumsum([s.sum() for s in sizes])[:-1]
+    return table.set_column(2, "hashes", pa.array([part.tobytes() for part in np.split(found, ends)], pa.binary()))
+
+
+def _in_buckets(data: np.ndarray, counts: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text's candidate strings, bucket after bucket: where they start, their hashes, and how many each bucket has."""
+    starts = candidates(data, np.frombuffer(counts, np.uint8))
+    hashes = span_hashes(data, LENGTH, starts)
+    bucket = np.searchsorted(_edges(buckets), hashes, side="right")
+    order = np.argsort(bucket, kind="stable")
+    return starts[order], hashes[order], np.bincount(bucket, minlength=buckets)
+
+
 def _window_rows(texts: DataFrame, buckets: int) -> DataFrame:
-    """Deal the hashes of all candidate strings out to buckets; the first bucket's row also carries the texts."""
+    """Deal the hashes of all candidate strings out to buckets; the texts stay where they are."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_id = TaskContext.get().partitionId() << 32
         for batch in pieces(batches):
-            rows = [r for r in zip(*(c.to_pylist() for c in batch.columns)) if own_hash(as_bytes(r[1])) == r[2]]
-            if not rows:
-                continue
-            ids = [r[0] for r in rows]
+            ids, marks, sizes = [], [], []
             parts: list[list[np.ndarray]] = [[] for _ in range(buckets)]
-            for _, text, _, counts in rows:
+            for key, text, mark, counts in zip(*(c.to_pylist() for c in batch.columns)):
                 data = as_bytes(text)
-                hashes = span_hashes(data, LENGTH, candidates(data, np.frombuffer(counts, np.uint8)))
-                bucket = np.searchsorted(_edges(buckets), hashes, side="right")
-                order = np.argsort(bucket, kind="stable")
-                for k, part in enumerate(np.split(hashes[order], np.searchsorted(bucket[order], np.arange(1, buckets)))):
-                    parts[k].append(part)
-            none = [None] * (buckets - 1)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    pa.array([batch_id] * buckets),
-                    pa.array(range(buckets), pa.int32()),
-                    pa.array([np.concatenate(p).tobytes() for p in parts], pa.binary()),
-                    pa.array([np.array([len(x) for x in p], np.int32).tobytes() for p in parts], pa.binary()),
-                    pa.array([ids] * buckets, pa.list_(pa.int64())),
-                    pa.array([[r[1] for r in rows], *none], pa.list_(pa.string())),
-                    pa.array([[r[3] for r in rows], *none], pa.list_(pa.binary())),
-                ],
-                ["batch", "bucket", "hashes", "sizes", "ids", "texts", "counts"],
-            )
+                if own_hash(data) != mark:
+                    continue  # another row with the same id
+                _, hashes, lengths = _in_buckets(data, counts, buckets)
+                for part, own in zip(parts, np.split(hashes, np.cumsum(lengths)[:-1])):
+                    part.append(own)
+                ids.append(key)
+                marks.append(mark)
+                sizes.append(lengths)
+            if ids:
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([batch_id] * buckets),
+                        pa.array(range(buckets), pa.int32()),
+                        pa.array([np.concatenate(p).tobytes() for p in parts], pa.binary()),
+                        pa.array([s.tobytes() for s in np.stack(sizes, axis=1).astype(np.int32)], pa.binary()),
+                        pa.array([ids] * buckets, pa.list_(pa.int64())),
+                        pa.array([marks] + [None] * (buckets - 1), pa.list_(pa.int64())),
+                    ],
+                    ["batch", "bucket", "hashes", "sizes", "ids", "marks"],
+                )
             batch_id += 1
 
-    kind = "batch long, bucket int, hashes binary, sizes binary, ids array<long>, texts array<string>, counts array<binary>"
-    return texts.select("id", "text", "mark", "counts").mapInArrow(run, kind)
+    kind = "batch long, bucket int, hashes binary, sizes binary, ids array<long>, marks array<long>"
+    return texts.mapInArrow(run, kind)
 
 
 def _mark_later(table: pa.Table) -> pa.Table:
@@ -127,26 +150,44 @@ def _mark_later(table: pa.Table) -> pa.Table:
     return table.set_column(2, "hashes", pa.array(marks, pa.binary()))
 
 
-def _cut(table: pa.Table) -> pa.Table:
-    """One row per document of a batch: what is removed, and a digest of what stays."""
+def _by_document(table: pa.Table) -> pa.Table:
+    """For each document of a batch that repeats anything: which of its candidate strings, bucket after bucket."""
     table = table.sort_by("bucket")
     sizes = np.stack([np.frombuffer(s, np.int32) for s in table["sizes"].to_pylist()])
     marks = [np.unpackbits(np.frombuffer(m, np.uint8)) for m in table["hashes"].to_pylist()]
     ends = np.cumsum(sizes, axis=1)
     out = []
-    for d, (key, text, counts) in enumerate(zip(table["ids"][0].as_py(), table["texts"][0].as_py(), table["counts"][0].as_py())):
-        data = as_bytes(text)
-        starts = candidates(data, np.frombuffer(counts, np.uint8))
-        bucket = np.searchsorted(_edges(len(marks)), span_hashes(data, LENGTH, starts), side="right")
+    for d, (key, own) in enumerate(zip(table["ids"][0].as_py(), table["marks"][0].as_py())):
         later = np.concatenate([m[e[d] - s[d] : e[d]] for m, s, e in zip(marks, sizes, ends)])
-        repeated = starts[np.argsort(bucket, kind="stable")[later > 0]]
-        change = np.zeros(len(data) + 1, np.int64)
-        change[repeated] += 1
-        change[repeated + LENGTH] -= 1
-        gone = np.cumsum(change)[:-1] > 0
-        spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
-        out.append((key, own_hash(data), int(gone.sum()), spans, hashlib.sha256(data[~gone]).hexdigest()))
-    return pa.table(dict(zip(["id", "mark", "n_removed", "n_spans", "kept_sha256"], map(list, zip(*out)))))
+        if later.any():
+            out.append((key, own, np.packbits(later).tobytes()))
+    keys, owns, bits = zip(*out) if out else ((), (), ())
+    return pa.table({"key": pa.array(keys, pa.int64()), "own": pa.array(owns, pa.int64()), "later": pa.array(bits, pa.binary())})
+
+
+def _cut(texts: DataFrame, buckets: int) -> DataFrame:
+    """One row per document that repeats anything: what is removed, and a digest of what stays."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in pieces(batches):
+            out = []
+            for key, text, mark, counts, own, later in zip(*(c.to_pylist() for c in batch.columns)):
+                data = as_bytes(text)
+                if mark != own or own_hash(data) != mark:
+                    continue  # another row with the same id
+                starts, _, _ = _in_buckets(data, counts, buckets)
+                repeated = starts[np.unpackbits(np.frombuffer(later, np.uint8), count=len(starts)) > 0]
+                change = np.zeros(len(data) + 1, np.int64)
+                change[repeated] += 1
+                change[repeated + LENGTH] -= 1
+                gone = np.cumsum(change)[:-1] > 0
+                spans = int(np.count_nonzero(gone[1:] & ~gone[:-1])) + int(gone[0])
+                digests = (hashlib.sha256(part).hexdigest() for part in (data, data[~gone]))
+                out.append((key, int(gone.sum()), spans, *digests))
+            if out:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*out))), ["id", "n_removed", "n_spans", "sha", "kept_sha256"])
+
+    return texts.mapInArrow(run, "id long, n_removed long, n_spans long, sha string, kept_sha256 string")
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -166,8 +207,8 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     )
     firsts = whole.filter(f"n_bytes >= {LENGTH}").groupBy("sha").agg(F.min("id").alias("first"))
 
-    packed = bucket_rows(docs, names, id_col, text_col)
-    counted = packed.groupBy("bucket").applyInArrow(count_bucket, packed.schema)
+    packed = bucket_rows(docs, names, id_col, text_col, all_marks=True)
+    counted = packed.groupBy("bucket").applyInArrow(_count_in_texts, packed.schema)
 
     def with_repeats(table: pa.Table) -> pa.Table:
         return gather_batch(table, 0.0)
@@ -176,17 +217,18 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     found = store(found.filter("counts is not null").select("id", "mark", "counts").distinct(), f"{folder}/found")
     chosen = found.join(firsts.select(F.col("first").alias("id")).distinct(), "id", "left_semi")
 
+    # Both uses of the texts read one shuffle by id. The order makes a repeated task form the same batches.
     buckets = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    rows = _window_rows(plain.join(chosen, "id").dropDuplicates(["id", "mark"]), buckets)
+    texts = plain.join(chosen, "id").select("id", "text", "mark", "counts")
+    rows = _window_rows(texts.distinct().sortWithinPartitions("id", "mark", "text"), buckets)
     marked = rows.groupBy("bucket").applyInArrow(_mark_later, rows.schema)
-    cut = marked.groupBy("batch").applyInArrow(
-        _cut, "id long, mark long, n_removed long, n_spans long, kept_sha256 string"
-    )
-    cut = store(cut.filter("n_removed > 0").drop("mark"), f"{folder}/cut")
+    later = marked.groupBy("batch").applyInArrow(_by_document, "key long, own long, later binary")
+    cut = _cut(texts.join(later, F.col("id") == F.col("key")).select(*texts.columns, "own", "later"), buckets)
+    cut = store(cut.distinct(), f"{folder}/cut")
     copy = F.col("first") < F.col("id")
     return (
         whole.join(firsts, "sha", "left")
-        .join(cut, "id", "left")
+        .join(cut, ["id", "sha"], "left")
         .select(
             F.col("id").alias(id_col),
             "n_bytes",

@@ -79,11 +79,14 @@ def shingle_set(text: str) -> tuple[np.ndarray, int]:
     return own, set_hash(own)
 
 
-def bucket_rows(docs: DataFrame, hashed: Callable[[str], tuple[np.ndarray, int]], id_col: str, text_col: str) -> DataFrame:
+def bucket_rows(
+    docs: DataFrame, hashed: Callable[[str], tuple[np.ndarray, int]], id_col: str, text_col: str, all_marks: bool = False
+) -> DataFrame:
     """Per batch of documents and bucket of the hash range: the low halves of the hashes, document after document.
 
     ``sizes`` tells how many belong to each document. The first bucket's row also
-    carries the ids and the documents' own hashes. ``hashed`` gives a text's sorted
+    carries the ids and the documents' own hashes; with ``all_marks`` the others carry the
+    own hashes of the documents they have something of. ``hashed`` gives a text's sorted
     hashes and its own one.
     """
     buckets = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
@@ -100,7 +103,9 @@ def bucket_rows(docs: DataFrame, hashed: Callable[[str], tuple[np.ndarray, int]]
                 low = [s[a:b].astype(np.uint32) for s, a, b in zip(sets, cuts[:, k], cuts[:, k + 1])]
                 rows.append((np.concatenate(low).tobytes(), (cuts[:, k + 1] - cuts[:, k]).astype(np.int32).tobytes()))
             first = pa.array([batch.column(0).to_pylist()] + [None] * (buckets - 1), pa.list_(pa.int64()))
-            marks = pa.array([list(own)] + [None] * (buckets - 1), pa.list_(pa.int64()))
+            there = cuts[:, 1:] > cuts[:, :-1]
+            others = [[own[d] for d in np.flatnonzero(there[:, k])] if all_marks else None for k in range(1, buckets)]
+            marks = pa.array([list(own), *others], pa.list_(pa.int64()))
             hashes, sizes = zip(*rows)
             yield pa.RecordBatch.from_arrays(
                 [pa.array([batch_id] * buckets), pa.array(range(buckets), pa.int32()), pa.array(hashes), pa.array(sizes), first, marks],
