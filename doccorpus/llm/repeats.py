@@ -219,7 +219,7 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     # Both uses of the texts read one shuffle by id. The order makes a repeated task form the same batches.
     buckets = max(16, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    texts = plain.join(chosen, "id").select("id", "text", "mark", "counts")
+    texts = plain.join(chosen, "id").select("id", "text", "mark", "counts").repartition("id")
     rows = _window_rows(texts.distinct().sortWithinPartitions("id", "mark", "text"), buckets)
     marked = rows.groupBy("bucket").applyInArrow(_mark_later, rows.schema)
     later = marked.groupBy("batch").applyInArrow(_by_document, "key long, own long, later binary")
