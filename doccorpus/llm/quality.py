@@ -4,8 +4,8 @@ The model is an interpolated modified Kneser-Ney model over characters, so every
 text of any vocabulary gets a finite perplexity. Characters fall into a small
 fixed alphabet, which bounds the count table whatever the corpus size. A word
 that only repeats the one before it is written as one repeat sign. Each language
-has its own limit: a quantile of the perplexities of trusted texts that the model
-has not seen.
+has its own limit: a quantile of the perplexities of all its trusted texts that the
+model has not seen. Languages with too few of them are not judged.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -81,12 +81,25 @@ def kneser_ney(counts: np.ndarray) -> np.ndarray:
     return np.log10(chance).astype(np.float32).reshape(-1)
 
 
-def trusted_sample(docs: DataFrame, labels: DataFrame, most: int, id_col: str) -> DataFrame:
-    """At most ``most`` trusted documents, chosen by a hash of their id, with a column ``held_out`` for a quarter."""
+def trusted_ids(docs: DataFrame, labels: DataFrame, id_col: str, lang_col: str) -> DataFrame:
+    """Id (``trusted_id``) and language of each document that ``labels`` calls good and not toxic."""
     good = labels.filter((F.col("quality") == 1) & (F.coalesce("toxic", F.lit(0)) == 0))
-    chosen = good.select(col(id_col).alias("trusted_id")).distinct().orderBy(F.xxhash64("trusted_id"), "trusted_id").limit(most)
-    held = F.pmod(F.xxhash64("trusted_id", F.lit(1)), F.lit(4)) == 0
-    return docs.join(F.broadcast(chosen.withColumn("held_out", held)), col(id_col) == F.col("trusted_id"))
+    good = good.select(col(id_col).alias("trusted_id")).distinct()
+    return docs.select(col(id_col).alias("trusted_id"), col(lang_col).alias("lang")).join(good, "trusted_id")
+
+
+def held_out(key: Column) -> Column:
+    """Whether the document with this id serves to set limits, not to fit the model: half of them do."""
+    return F.pmod(F.xxhash64(key.cast("string"), F.lit(1)), F.lit(2)) == 0
+
+
+def fitting_sample(docs: DataFrame, trusted: DataFrame, most: int, id_col: str) -> DataFrame:
+    """About ``most`` trusted documents of each language, or all if it has fewer, chosen by a hash of their id."""
+    trusted = trusted.filter(~held_out(F.col("trusted_id")))
+    sizes = trusted.groupBy("lang").agg(F.count("*").alias("n")).withColumnRenamed("lang", "of")
+    place = F.pmod(F.xxhash64("trusted_id"), F.lit(1_000_000)) / 1_000_000
+    chosen = trusted.join(F.broadcast(sizes), F.col("lang").eqNullSafe(F.col("of"))).filter(place * F.col("n") < most)
+    return docs.join(F.broadcast(chosen.select("trusted_id").distinct()), col(id_col) == F.col("trusted_id"))
 
 
 def count_grams(texts: DataFrame, text_col: str) -> np.ndarray:
@@ -108,14 +121,15 @@ def count_grams(texts: DataFrame, text_col: str) -> np.ndarray:
 
 STEADY = 60  # symbols at the usual perplexity that are added to each text, so that a few odd letters condemn no short text
 
+LEAST_HELD = 100  # held-out trusted texts that a language needs for a limit
+
 
 class Judge:
     """A fitted model with the limits of the languages."""
 
     def __init__(self, chances: np.ndarray, usual: float):
         self.chances, self.usual = chances, usual
-        self.limits: dict[str, float] = {}
-        self.other = float("inf")  # the limit of languages without one of their own
+        self.limits: dict[str | None, float] = {}  # languages without a limit have too few trusted texts to be judged
 
     def perplexity(self, text: str) -> float:
         numbers = grams(text)
@@ -133,23 +147,26 @@ def fit(
     text_col: str = "text",
     lang_col: str = "lang",
 ) -> Judge:
-    """Fit the model and the limits on at most ``most_trusted`` of the texts that ``labels`` calls good and not toxic.
+    """Fit the model on a sample of the trusted texts of each language, and set the limits by all that were held out.
 
-    A language's limit is ``slack`` times the ``quantile`` of the perplexities of its
-    held-out trusted texts; languages with fewer than 100 of them, and null, take the
-    limit of all languages together. Without trusted texts there is no limit.
+    Trusted are the texts that ``labels`` calls good and not toxic; about
+    ``most_trusted`` of each language are fitted. A language's limit is ``slack`` times
+    the ``quantile`` of the perplexities of its held-out trusted texts. With fewer than
+    ``LEAST_HELD`` of them it has no limit. Null counts as a language.
     """
     ship_package(docs.sparkSession)
-    trusted = trusted_sample(docs, labels, most_trusted, id_col)
-    counts = count_grams(trusted.filter(~F.col("held_out")), text_col)
+    trusted = trusted_ids(docs, labels, id_col, lang_col)
+    counts = count_grams(fitting_sample(docs, trusted, most_trusted, id_col), text_col)
     table = kneser_ney(counts)
     judge = Judge(table, float((table * counts).sum() / counts.sum()) if counts.any() else 0.0)
-    held = _perplexities(trusted.filter("held_out"), judge, [lang_col], text_col).toPandas()  # bounded by most_trusted
-    if len(held):
-        judge.other = float(held["perplexity"].quantile(quantile)) * slack
-    for lang, values in held.groupby(lang_col)["perplexity"]:
-        if len(values) >= 100:
-            judge.limits[lang] = float(values.quantile(quantile)) * slack
+
+    # Texts are scored where they are read, and only the scores are joined with the labels.
+    scored = _perplexities(docs.filter(held_out(col(id_col))), judge, [id_col, lang_col], text_col)
+    held = scored.join(trusted.select("trusted_id").distinct(), col(id_col) == F.col("trusted_id"))
+    limit = F.percentile_approx("perplexity", quantile, 100_000).alias("most")
+    for lang, n, most in held.groupBy(col(lang_col)).agg(F.count("*"), limit).collect():
+        if n >= LEAST_HELD:
+            judge.limits[lang] = most * slack
     return judge
 
 
@@ -169,9 +186,9 @@ def classify(
 
     Null and empty texts have the usual perplexity and are kept. Repeated rows are each answered.
     """
-    most = F.lit(judge.other)
+    most = F.lit(float("inf"))
     for lang, limit in judge.limits.items():
-        most = F.when(col(lang_col) == lang, limit).otherwise(most)
+        most = F.when(col(lang_col).eqNullSafe(lang), limit).otherwise(most)
     scored = _perplexities(docs, judge, [id_col, lang_col], text_col)
     return scored.withColumn("most", most).withColumn("keep", F.col("perplexity") <= F.col("most"))
 
@@ -185,7 +202,7 @@ def keep_good(docs: DataFrame, judge: Judge, text_col: str = "text", lang_col: s
         known = model.value
         for batch in pieces(batches):
             rows = zip(batch.column(text_at).to_pylist(), batch.column(lang_at).to_pylist())
-            good = [known.perplexity(text or "") <= known.limits.get(lang, known.other) for text, lang in rows]
+            good = [known.perplexity(text or "") <= known.limits.get(lang, float("inf")) for text, lang in rows]
             yield batch.filter(pa.array(good, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
