@@ -142,7 +142,6 @@ def fit(
     labels: DataFrame,
     most_trusted: int = 20_000,
     quantile: float = 0.995,
-    slack: float = 1.25,
     id_col: str = "doc_id",
     text_col: str = "text",
     lang_col: str = "lang",
@@ -150,9 +149,9 @@ def fit(
     """Fit the model on a sample of the trusted texts of each language, and set the limits by all that were held out.
 
     Trusted are the texts that ``labels`` calls good and not toxic; about
-    ``most_trusted`` of each language are fitted. A language's limit is ``slack`` times
-    the ``quantile`` of the perplexities of its held-out trusted texts. With fewer than
-    ``LEAST_HELD`` of them it has no limit. Null counts as a language.
+    ``most_trusted`` of each language are fitted. A language's limit is the ``quantile``
+    of the perplexities of its held-out trusted texts. With fewer than ``LEAST_HELD`` of
+    them it has no limit. Null counts as a language.
     """
     ship_package(docs.sparkSession)
     trusted = trusted_ids(docs, labels, id_col, lang_col)
@@ -166,7 +165,7 @@ def fit(
     limit = F.percentile_approx("perplexity", quantile, 100_000).alias("most")
     for lang, n, most in held.groupBy(col(lang_col)).agg(F.count("*"), limit).collect():
         if n >= LEAST_HELD:
-            judge.limits[lang] = most * slack
+            judge.limits[lang] = most
     return judge
 
 
