@@ -3,20 +3,23 @@
 A value that follows a credential word ("password is ...", "pwd: ...") is only a
 secret if guessing it is expensive. Its guess cost is the cheapest way to cut it
 into words, dates, repeats, keyboard walks and brute-force spans, found by dynamic
-programming over the value's positions.
+programming over the value's positions. Words are those that many documents use.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from math import log10
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from doccorpus.llm.common import map_texts
+from doccorpus.llm.common import col, map_texts, pieces
+from doccorpus.session import ship_package
 
 # Kinds of spans, in the order in which spans with the same start are listed.
 KINDS = ("assign", "access", "hex", "guess")
@@ -42,7 +45,8 @@ COMMON_WORDS = (
     "football baseball superman batman iloveyou love trustno hello freedom whatever summer winter spring autumn hunter "
     "ninja mustang access flower cheese computer internet killer pepper ginger charlie michael jordan thomas robert "
     "daniel jessica ashley example changeme default root guest demo sample your token key value none null true false "
-    "string here placeholder xxx abc the and of to in is that it for on was with as be by this are from or an have not"
+    "string here placeholder xxx abc the and of to in is that it for on was with as be by this are from or an have not "
+    "required optional missing invalid incorrect correct wrong expired changed stored hidden encrypted needed empty"
 ).split()
 # Rows of a keyboard and the two sequences that people type like rows.
 WALKS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm", "abcdefghijklmnopqrstuvwxyz")
@@ -51,12 +55,13 @@ LEET = str.maketrans("@430$51!7", "aaeossilt")
 DATE = re.compile(r"(?:19|20)\d\d[-/.]?[01]\d[-/.]?[0-3]\d|[0-3]?\d[-/.][01]?\d[-/.](?:19|20)?\d\d|[0-3]\d[01]\d(?:19|20)\d\d")
 YEAR = re.compile(r"(?:19|20)\d\d")
 REPEAT = re.compile(r"(.{1,8}?)\1+", re.DOTALL)
-LETTERS = re.compile(r"[a-z]{3,}|[A-Z]{3,}|[A-Z][a-z]{2,}|[^\W\d_]{3,}")
+WORD = re.compile(r"[^\W\d_]+")
 
-# Words, alone or joined by punctuation: prose after "the password is", not a secret.
-PROSE = re.compile(r"[^\W\d_]+(?:[-'/.,:;&]+[^\W\d_]+)*\W*")
+MOST_WORDS = 100_000
+LEAST_DOCUMENTS = 20  # that use a word
+HELD_WORDS = 1_000_000  # a counting task passes its counts on when it holds this many
 
-UNLISTED_WORD = 5.0  # an ordinary word outside the list: one of about a hundred thousand
+UNLISTED_WORD = log10(MOST_WORDS)  # a word of the documents that is not in the list
 NEW_SPAN = 0.7  # which of the five kinds of span comes next
 DATE_COST = log10(365 * 120)
 YEAR_COST = log10(120)
@@ -81,7 +86,32 @@ def _character_cost(c: str) -> float:
     return log10(26) if c.isalpha() and c.isascii() else log10(100)
 
 
-def _spans(value: str, ranks: dict[str, int], longest: int) -> Iterator[tuple[int, int, float]]:
+def frequent_words(docs: DataFrame, text_col: str = "text") -> frozenset[str]:
+    """The words, in lower case, that most documents use, at most ``MOST_WORDS``; values after credential words don't count."""
+    ship_package(docs.sparkSession)
+
+    def packed(counts: Counter) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], ["word", "n"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts: Counter = Counter()
+        for batch in pieces(batches):
+            for text in batch.column(0).to_pylist():
+                low = (text or "").lower()
+                if any(word in low for word in CONTEXT_WORDS):
+                    low = CONTEXT.sub(" ", low)
+                counts.update({w for w in set(WORD.findall(low)) if 4 <= len(w) <= 20})
+            if len(counts) > HELD_WORDS:
+                yield packed(counts)
+                counts = Counter()
+        yield packed(counts)
+
+    counted = docs.select(col(text_col)).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
+    rows = counted.filter(F.col("n") >= LEAST_DOCUMENTS).orderBy(F.desc("n"), "word").limit(MOST_WORDS).collect()
+    return frozenset(row["word"] for row in rows)
+
+
+def _spans(value: str, ranks: dict[str, int], longest: int, known: frozenset[str]) -> Iterator[tuple[int, int, float]]:
     """Every span (start, end, log10 of guesses) that is cheaper than brute force."""
     plain = value.lower().translate(LEET)
     same_length = len(plain) == len(value)
@@ -90,8 +120,11 @@ def _spans(value: str, ranks: dict[str, int], longest: int) -> Iterator[tuple[in
             if rank := ranks.get(plain[i:j]):
                 changed = value[i:j] != plain[i:j]
                 yield i, j, log10(rank + 1) + 0.6 * changed
-    for m in LETTERS.finditer(value):
-        yield m.start(), m.end(), UNLISTED_WORD
+    for m in WORD.finditer(value) if known else ():
+        for i in range(m.start(), m.end() - 3):  # shorter words are as cheap by brute force
+            for j in range(i + 4, min(i + 20, m.end()) + 1):
+                if value[i:j].lower() in known:
+                    yield i, j, UNLISTED_WORD
     for pattern, cost in ((DATE, DATE_COST), (YEAR, YEAR_COST)):
         for m in pattern.finditer(value):
             yield m.start(), m.end(), cost
@@ -108,11 +141,14 @@ def _spans(value: str, ranks: dict[str, int], longest: int) -> Iterator[tuple[in
         start, turns = i, 0
 
 
-def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty value."""
+def guess_cost(value: str, ranks: dict[str, int] | None = None, known: frozenset[str] = frozenset()) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty value.
+
+    ``ranks`` are words in passwords, ``known`` other words.
+    """
     ranks = RANKS if ranks is None else ranks
     ending: dict[int, list[tuple[int, float]]] = {}
-    for i, j, cost in _spans(value, ranks, max(map(len, ranks), default=0)):
+    for i, j, cost in _spans(value, ranks, max(map(len, ranks), default=0), known):
         ending.setdefault(j, []).append((i, cost))
     best, brute = [0.0], float("inf")  # brute: the best cost that ends inside a brute-force span
     for j, c in enumerate(value, 1):
@@ -124,14 +160,16 @@ def guess_cost(value: str, ranks: dict[str, int] | None = None) -> float:
 RANKS = {word: rank for rank, word in enumerate(COMMON_WORDS, 1)}
 
 
-def text_spans(text: str, least: float, ranks: dict[str, int]) -> list[tuple[str, int, int, float | None]]:
+def text_spans(
+    text: str, least: float, ranks: dict[str, int], known: frozenset[str] = frozenset()
+) -> list[tuple[str, int, int, float | None]]:
     """All spans (kind, start, end, guess cost) of a text, by start and kind."""
     low = text.lower()
     found: list[tuple[str, int, int, float | None]] = []
     if any(word in low for word in ASSIGN_WORDS):
         for m in ASSIGN.finditer(text):
             if len(m[2]) >= 6:
-                found.append(("assign", m.start(), m.end(), guess_cost(m[2], ranks)))
+                found.append(("assign", m.start(), m.end(), guess_cost(m[2], ranks, known)))
     if "AKIA" in text:
         found += [("access", m.start(), m.end(), None) for m in ACCESS.finditer(text)]
     found += [("hex", m.start(), m.end(), None) for m in HEX.finditer(text)]
@@ -140,8 +178,8 @@ def text_spans(text: str, least: float, ranks: dict[str, int]) -> list[tuple[str
         for m in CONTEXT.finditer(text):
             value = m[1].rstrip(".,;:!?)")
             start, end = m.start(1), m.start(1) + len(value)
-            if len(value) >= 6 and not PROSE.fullmatch(value) and not any(a < end and start < b for a, b in taken):
-                if (cost := guess_cost(value, ranks)) >= least:
+            if len(value) >= 6 and not any(a < end and start < b for a, b in taken):
+                if (cost := guess_cost(value, ranks, known)) >= least:
                     found.append(("guess", start, end, cost))
     return sorted(found, key=lambda span: (span[1], KINDS.index(span[0])))
 
@@ -168,10 +206,11 @@ def find_secrets(
     repeated rows are each answered; no row is dropped.
     """
     ranks = RANKS if words is None else {word: rank for rank, word in reversed(list(enumerate(words, 1)))}
+    known = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text_col))
 
     def make() -> Callable[[str], tuple]:
         def spans(text: str) -> tuple:
-            return ([dict(zip(SPAN.names, span)) for span in text_spans(text, least, ranks)],)
+            return ([dict(zip(SPAN.names, span)) for span in text_spans(text, least, ranks, known.value)],)
 
         return spans
 
@@ -199,17 +238,13 @@ def redact_secrets(docs: DataFrame, text_col: str = "text", length_col: str = "n
     Overlapping spans are replaced as one. ``length_col``, if there is one,
     follows the new text where the text changed. Null texts stay null.
     """
-    import pyarrow as pa
-
-    from doccorpus.llm.common import pieces
-    from doccorpus.session import ship_package
-
     ship_package(docs.sparkSession)
     names = docs.columns
+    known = docs.sparkSession.sparkContext.broadcast(frequent_words(docs, text_col))
 
     def clean(text: str | None) -> str | None:
         out, at = [], 0
-        for _, start, end, _ in text_spans(text, least, RANKS) if text else ():
+        for _, start, end, _ in text_spans(text, least, RANKS, known.value) if text else ():
             if start >= at:
                 out += [text[at:start], "[secret]"]
             at = max(at, end)
