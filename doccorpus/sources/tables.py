@@ -9,6 +9,7 @@ afterwards reach the Parquet scan.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
@@ -158,3 +159,20 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> Da
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def store_bucketed(df: DataFrame, path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` at the new folder ``path`` in hash buckets of ``keys`` and return it read back.
+
+    Joins and groupings on ``keys`` then start from the buckets: the stored rows
+    are not shuffled again, only what they are joined with. The catalog entry that
+    Spark needs to write buckets is dropped at once; the files stay.
+    """
+    spark = df.sparkSession
+    name = f"bucketed_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, *keys)
+    rows.write.option("path", path).bucketBy(buckets, *keys).sortBy(*keys).saveAsTable(name)
+    stored = spark.table(name)
+    stored.schema  # resolved while the entry exists
+    spark.sql(f"DROP TABLE {name}")
+    return stored
