@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from doccorpus.llm.common import read
+from doccorpus.session import work_dir
 
 
 def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,3 +86,26 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     from doccorpus.llm.repeats import remove_repeats
 
     return remove_repeats(read(spark, folder, "documents"))
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Every vector's cluster after three rounds over 16 centroids, with its distance and its cluster's figures."""
+    from doccorpus.llm.clusters import cluster_vectors
+
+    return cluster_vectors(read(spark, folder, "embeddings"))
+
+
+def token_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document's token ids, as read back from the files that hold them."""
+    from doccorpus.llm.token_files import checksums, read_tokens, write_tokens
+
+    path = work_dir(spark, "tokens")
+    write_tokens(read(spark, folder, "documents"), path)
+    return checksums(read_tokens(spark, path)).withColumnRenamed("id", "doc_id")
+
+
+def target_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank if it is drawn into the twentieth most like them."""
+    from doccorpus.llm.importance import resample
+
+    return resample(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
