@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,34 +30,81 @@ PAGE_ROWS = 1000
 CACHED = 1_000_000
 CACHED_LETTERS = 40
 
-# Text up to where white space follows a visible character. The tokenizer always parts text there, so each such
-# piece can be encoded alone. White space outside ASCII holds on to any that follows, as tokenizers differ on it.
+# The tokenizer parts text wherever white space follows a visible character, so what lies between can be encoded alone.
+# White space outside ASCII holds on to any that follows, as tokenizers differ on it.
 PIECE = re.compile(r"[\t-\r ]*(?:\S+|[^\S\t-\r ][\t-\r ]*)+|[\t-\r ]+")
+SIGNS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+LAST_LATIN = "ɏ"  # all tokenizers take the letters up to here for letters
 
 
-class PieceTokens(dict):
-    """Token ids by piece of text, as packed 32-bit integers; emptied when full."""
+def byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in byte-level vocabularies: itself if printable, else one from 256 on."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    rest = (b for b in range(256) if b not in printable)
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
 
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+class Pieces(dict):
+    """Token ids of texts by what to encode, as packed 32-bit integers; emptied when full."""
+
+    def __init__(self, encode: Callable[[str], Iterable[int]]):
+        self.encode = encode
 
-    def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(piece, add_special_tokens=False).ids, np.int32).tobytes()
-        if len(piece) <= CACHED_LETTERS:
+    def __missing__(self, text: str) -> bytes:
+        ids = self.encode(text)
+        ids = ids if isinstance(ids, bytes) else array("i", ids).tobytes()
+        if len(text) <= CACHED_LETTERS:
             if len(self) >= CACHED:
                 self.clear()
-            self[piece] = ids
+            self[text] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self.__getitem__, PIECE.findall(text)))
 
+class Encoder:
+    """Encodes whole texts as the ``tokenizers`` library does, from the ids of their pieces."""
 
-_TOKENS: dict[str, PieceTokens] = {}
+    def __init__(self, path: str):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.no_truncation()
+        self.tokenizer.no_padding()
+        self.model = self.tokenizer.model
+        self.letters = byte_letters()
+        self.pieces = Pieces(lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids)
+        self.words = Pieces(self.word)
+        self.after_space = Pieces(lambda text: self.part(" ", text))
+        self.after_line = Pieces(lambda text: self.part("", text))
+
+    def word(self, word: str) -> list[int]:
+        """Ids of letters, with or without a space before them."""
+        spelled = word.replace(" ", "Ġ") if word.isascii() else word.encode().decode("latin-1").translate(self.letters)
+        return [token.id for token in self.model.tokenize(spelled)]
+
+    def part(self, space: str, text: str) -> bytes:
+        """Ids of ``text`` after ``space``; a word, the signs after it and a next line are encoded apart."""
+        if not text or text[-1].isspace():
+            raise LookupError("white space before a space")
+        word = text.rstrip(SIGNS)
+        if word.isalpha() and (word.isascii() or max(word) <= LAST_LATIN):
+            ids = self.words[space + word]
+            return ids if len(word) == len(text) else ids + self.pieces[text[len(word) :]]
+        line, _, rest = text.partition("\n")
+        if line and rest and not line[-1].isspace() and not rest[0].isspace():
+            return self.part(space, line) + self.pieces["\n"] + self.after_line[rest]
+        return self.pieces[space + text]
+
+    def __call__(self, text: str) -> bytes:
+        first, *rest = text.split(" ")
+        if first and not first[-1].isspace():
+            try:
+                return self.pieces[first] + b"".join(map(self.after_space.__getitem__, rest))
+            except LookupError:
+                pass
+        return b"".join(map(self.pieces.__getitem__, PIECE.findall(text)))
+
+
+_ENCODERS: dict[str, Encoder] = {}
 
 
 def write_tokens(
@@ -93,12 +141,12 @@ def write_tokens(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from pyspark import TaskContext
 
-        if vocabulary not in _TOKENS:
-            _TOKENS[vocabulary] = PieceTokens(vocabulary)
-        tokens, part, before = _TOKENS[vocabulary], TaskContext.get().partitionId(), 0
+        if vocabulary not in _ENCODERS:
+            _ENCODERS[vocabulary] = Encoder(vocabulary)
+        tokens, part, before = _ENCODERS[vocabulary], TaskContext.get().partitionId(), 0
         last = np.int32(end).tobytes()
         for batch in pieces(batches):
-            packed = [tokens.encode(text or "") + last for text in batch.column(1).to_pylist()]
+            packed = [tokens(text or "") + last for text in batch.column(1).to_pylist()]
             sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // 4
             stops = np.cumsum(sizes)
             ids = np.frombuffer(b"".join(packed), np.int32)
