@@ -112,12 +112,17 @@ def is_json_object(body: Column | str) -> Column:
 def _only_value(body: Column | str, kind: DataType) -> Column:
     """The body as one JSON value of type ``kind``; null if it is anything else.
 
-    Spark's parser stops after the first value and takes single quotes. Reading the
-    body as the only element of an array shows what follows it. The filter keeps
-    the parse in one place, so it runs once.
+    Spark's parser stops after the first value, and takes single quotes and NaN unless
+    told otherwise. The body is read as the only element of a list that more text
+    follows: whatever stands behind the value then breaks the whole, and a body that is
+    cut short never reaches the end. The filter keeps the parse in one place, so it runs
+    once.
     """
-    parsed = F.from_json(F.concat(F.lit("["), _col(body), F.lit("]")), ArrayType(kind), {"allowSingleQuotes": "false"})
-    return F.get(F.get(F.filter(F.array(parsed), lambda values: F.size(values) == 1), F.lit(0)), F.lit(0))
+    whole = StructType([StructField("pages", ArrayType(kind)), StructField("end", IntegerType())])
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    parsed = F.from_json(F.concat(F.lit('{"pages":['), _col(body), F.lit('],"end":1}')), whole, options)
+    complete = F.filter(F.array(parsed), lambda p: (F.size(p["pages"]) == 1) & (p["end"] == 1))
+    return F.get(F.get(complete, F.lit(0))["pages"], F.lit(0))
 
 
 def entity_of_metadata(meta: Column | str) -> Column:

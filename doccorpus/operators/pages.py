@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StringType
 
 from doccorpus.config import API_BASE
 from doccorpus.functions.odata import (
@@ -73,7 +73,8 @@ def page_status(body: Column, value: Column) -> Column:
 
 def page_validation(pages: DataFrame) -> DataFrame:
     """Classify every archived response as usable or bad, with the reason."""
-    parsed = parse_pages(pages.select("page_id", "http_status", "body"), ID_RECORD, keep_body=True)
+    # Elements of any kind make a usable page, so they are read as plain text here.
+    parsed = parse_pages(pages.select("page_id", "http_status", "body"), StringType(), keep_body=True)
     return parsed.select(
         "page_id",
         "http_status",

@@ -124,6 +124,19 @@ def listing_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return upsert_into(spark, store, tables.odata_pages(spark, folder))
 
 
+def listing_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of every listed document, from a history to which the archive is merged in two batches."""
+    from doccorpus.plans.history import HistoryStore
+    from doccorpus.session import work_dir
+
+    pages = tables.odata_pages(spark, folder)
+    middle = pages.select(F.percentile_approx("page_id", 0.5)).first()[0] or 0
+    history = HistoryStore(spark, work_dir(spark, "history"))
+    history.merge(pages.filter(F.col("page_id") <= middle))
+    history.merge(pages.filter(F.col("page_id") > middle))
+    return history.versions()
+
+
 # -- census ---------------------------------------------------------------------------------------
 
 
@@ -221,6 +234,31 @@ def entity_count_check(spark: SparkSession, folder: str) -> DataFrame:
     return check(tables.entity_counts(spark, folder), tables.odata_pages(spark, folder))
 
 
+def word_frequencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Uses of every word per source and term."""
+    from doccorpus.operators.words import word_frequencies as frequencies
+
+    return frequencies(tables.text_files(spark, folder), listing_ops.listing(tables.odata_pages(spark, folder)))
+
+
+def distinctive_words(spark: SparkSession, folder: str) -> DataFrame:
+    """The hundred words that most set each term apart from the others of its source."""
+    from doccorpus.operators.words import distinctive_words as distinctive
+    from doccorpus.session import work_dir
+
+    return distinctive(tables.store(word_frequencies(spark, folder), work_dir(spark, "words")))
+
+
+def corpus_release(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable text with its listing record and plenum session; the corpus is written per source."""
+    from doccorpus.operators.release import corpus_release as release
+    from doccorpus.session import work_dir
+
+    flat = listing_ops.listing(tables.odata_pages(spark, folder))
+    corpus = release(tables.text_files(spark, folder), flat, tables.meta_pages(spark, folder))
+    return tables.store(corpus, work_dir(spark, "release"), ["source"])
+
+
 def words_by_term(spark: SparkSession, folder: str) -> DataFrame:
     """Words and bytes of extracted text per source and the term of the listing record it came from."""
     from doccorpus.functions.paths import strip_txt

@@ -4,16 +4,26 @@ from pyspark.sql import functions as F
 
 from doccorpus.functions.odata import is_json_object, parse_page
 from doccorpus.operators.logs import error_log_parse
+from doccorpus.operators.pages import page_validation
 
 PAGE = '{"odata.metadata": "x$metadata#DocBill", "value": [{"Id": 1}]}'
 
 
 def test_only_whole_json_pages_parse(spark):
     bodies = [PAGE, f" {PAGE}\n", PAGE + " trailing", PAGE + PAGE, PAGE + "," + PAGE, PAGE.replace('"', "'"), PAGE[:-5], "", "[]"]
+    bodies += [PAGE + "] more", PAGE.replace(": 1", ": NaN"), PAGE + "]", "null"]
     rows = spark.createDataFrame(list(enumerate(bodies)), "k int, body string")
     found = rows.select(F.size(parse_page("body")["value"]) == 1, is_json_object("body")).collect()
-    assert [bool(r[0]) for r in found] == [True, True] + [False] * 7
-    assert [r[1] for r in found] == [True, True] + [False] * 7
+    assert [bool(r[0]) for r in found] == [True, True] + [False] * 11
+    assert [r[1] for r in found] == [True, True] + [False] * 11
+
+
+def test_page_with_elements_of_any_kind_is_usable(spark):
+    bodies = ['{"value": [1, 2]}', '{"value": []}', '{"value": {"Id": 1}}', '{"error": "busy"}', '{"value": [1, 2]}] x', "[1]"]
+    pages = spark.createDataFrame([(k, 200, b) for k, b in enumerate(bodies)], "page_id long, http_status int, body string")
+    found = {r["page_id"]: (r["status"], r["n_records"]) for r in page_validation(pages).collect()}
+    bad = ("not_json", None)
+    assert found == {0: ("ok", 2), 1: ("ok", 0), 2: ("no_value", None), 3: ("no_value", None), 4: bad, 5: bad}
 
 
 def test_error_log_decodes_python_escapes(spark):
