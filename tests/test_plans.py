@@ -6,7 +6,7 @@ from doccorpus.operators import census as census_ops
 from doccorpus.operators import listing as listing_ops
 from doccorpus.operators import texts as text_ops
 from doccorpus.operators.triage import triage
-from doccorpus.plans.ingest import open_chosen
+from doccorpus.plans.contents import chosen_rows
 from doccorpus.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas", "FlatMapGroupsInPandas")
@@ -43,10 +43,11 @@ def test_triage_has_no_window_or_sort_aggregate(spark, sf001):
     assert "Window" not in plan and "SortAggregate" not in plan
 
 
-def test_few_chosen_documents_are_filtered_in_place(spark, sf001, scratch):
+def test_chosen_documents_are_filtered_in_place(spark, sf001, scratch):
     raw = tables.raw_docs(spark, sf001)
     wanted = tables.store(raw.filter(F.col("http_status") == 200).select("fetch_id"), scratch)
-    plan = _plan(open_chosen(raw, wanted))
-    # Below the Python step the bytes meet the ids where they were read: no exchange carries them.
-    below_python = plan.split("MapInArrow", 1)[1]
-    assert "BroadcastHashJoin" in below_python and "Exchange hashpartitioning" not in below_python
+    for rows in chosen_rows(raw, wanted, piece=100):
+        # The ids go to the bytes: no exchange carries them.
+        plan = _plan(rows)
+        assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        assert "PushedFilters: [" in plan and "fetch_id," in plan
