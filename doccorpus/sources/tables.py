@@ -133,8 +133,8 @@ def entity_counts(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "entity_counts")
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int = 1) -> DataFrame:
-    """Read table ``name`` as a stream of its Parquet files, ``files_per_trigger`` per micro-batch.
+def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger: int | None = 1) -> DataFrame:
+    """Read table ``name`` as a stream of its Parquet files, ``files_per_trigger`` per micro-batch, or all that are new.
 
     A table stored as a folder of part files streams file by file as the
     crawl adds them; a table stored as one file is one micro-batch.
@@ -142,7 +142,9 @@ def stream_table(spark: SparkSession, folder: str, name: str, files_per_trigger:
     from doccorpus.sources import fs
 
     path = table_path(folder, name)
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_trigger)
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
     if fs.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))

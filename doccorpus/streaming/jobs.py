@@ -165,29 +165,45 @@ def extraction_stream(spark: SparkSession, folder: str, out: str, files_per_trig
 # -- ingest ---------------------------------------------------------------------------------------
 
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
+
 def ingest_stream(spark: SparkSession, folder: str, out: str, files_per_trigger: int = 1) -> DataFrame:
-    """The corpus ingest run once per micro-batch of archived pages.
+    """The corpus ingest, run once per micro-batch of archived pages.
 
-    Micro-batch ``b`` is ingest run ``b + 1`` of the store at ``out``; its
-    state is the given text files and quarantine list plus everything earlier
-    runs wrote. A replayed micro-batch finds its run saved and adds nothing.
+    What was fetched is opened first. Each micro-batch of pages is then decided against
+    the state that earlier ones left, and its rows are written as ``run_id`` of the
+    table ``results``; a micro-batch that is repeated replaces its own rows.
+    ``ingested_texts`` gives the texts that all of them extracted.
     """
-    from doccorpus.plans.ingest import RESULT_COLUMNS, IngestStore, run_batch
-    from doccorpus.sources import tables
-    from doccorpus.sources.files import register_writer
-
-    register_writer(spark)
-    store = IngestStore(spark, posixpath.join(out, "store"))
-    raw = tables.raw_docs(spark, folder)
-    texts = tables.text_files(spark, folder)
-    quarantine = tables.quarantine_log(spark, folder)
-    pages = stream_table(spark, folder, "odata_pages", files_per_trigger)
+    from doccorpus.plans.ingest import RESULT_COLUMNS
+    from doccorpus.session import ship_package
+    from doccorpus.streaming.ingest_state import DECIDED, decisions, ingest_events, take_up_fetches
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        run_batch(store, batch_id + 1, batch, raw, texts, quarantine)
+    ship_package(spark)
+    take_up_fetches(spark, folder, out, files_per_trigger)
+    results = posixpath.join(out, "results")
 
-    run(pages.writeStream.foreachBatch(write), posixpath.join(out, "checkpoint"))
-    results = store.results()
-    if results is None:
-        return spark.createDataFrame([], "page_id bigint, pos int, source string, doc_name string, decision string, http_status int, outcome string, run_id int")
-    return results.select(*RESULT_COLUMNS, "run_id")
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(posixpath.join(results, f"run_id={batch_id + 1}"))
+
+    configured = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)  # keyed state of any shape needs this store
+    try:
+        decided = decisions(ingest_events(spark, folder, out, files_per_trigger))
+        run(decided.writeStream.foreachBatch(write), posixpath.join(out, "checkpoint"))
+    finally:
+        spark.conf.set(STATE_STORE, configured)
+    return spark.read.schema(f"{DECIDED}, run_id int").parquet(results).select(*RESULT_COLUMNS, "run_id")
+
+
+def ingested_texts(spark: SparkSession, out: str) -> DataFrame:
+    """Source, name and text of every document that the ingest stream at ``out`` has extracted."""
+    from doccorpus.plans.contents import ContentStore
+
+    contents = ContentStore(spark, posixpath.join(out, "contents"))
+    extracted = spark.read.parquet(posixpath.join(out, "results")).filter(F.col("outcome") == "extracted")
+    digests = contents.fetches().groupBy("fetch_id").agg(F.min("digest").alias("digest"))
+    named = extracted.select("source", "doc_name", "fetch_id").join(digests, "fetch_id")
+    return named.join(contents.contents().select("digest", "text"), "digest").select("source", "doc_name", "text")

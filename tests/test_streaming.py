@@ -6,6 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from doccorpus.plans import reports
+from doccorpus.plans.ingest import RESULT_COLUMNS, IngestStore, run_batch
+from doccorpus.sources import tables
 from doccorpus.streaming import jobs
 
 
@@ -65,27 +67,30 @@ def test_extraction_stream(spark, sf001, scratch):
     assert _rows(got, cols) == _rows(want, cols)
 
 
-def test_ingest_stream_covers_every_record(spark, sf001, scratch):
-    data = os.path.join(scratch, "data")
-    _split(sf001, data, "odata_pages", 3, "page_id")
-    for t in ("raw_docs", "text_files", "quarantine_log"):
-        pq.write_table(pq.read_table(os.path.join(sf001, f"{t}.parquet")), os.path.join(data, f"{t}.parquet"))
-    got = jobs.ingest_stream(spark, data, os.path.join(scratch, "out")).collect()
-    keys = [(r.page_id, r.pos) for r in got]
-    want = {(r.page_id, r.pos) for r in reports.listing_records(spark, sf001).collect()}
-    assert len(keys) == len(set(keys)) and set(keys) == want
-    assert len({r.run_id for r in got}) == 3
-
-
-def test_ingest_stream_restart_adds_only_new_pages(spark, sf001, scratch):
-    data = os.path.join(scratch, "data")
-    _split(sf001, data, "odata_pages", 4, "page_id", upto=2)
+def _ingest_tables(src, dst):
     for t in ("raw_docs", "text_files", "quarantine_log"):
-        pq.write_table(pq.read_table(os.path.join(sf001, f"{t}.parquet")), os.path.join(data, f"{t}.parquet"))
-    out = os.path.join(scratch, "out")
-    first = {(r.page_id, r.pos) for r in jobs.ingest_stream(spark, data, out).collect()}
-    _split(sf001, data, "odata_pages", 4, "page_id")
-    both = jobs.ingest_stream(spark, data, out).collect()
-    keys = [(r.page_id, r.pos) for r in both]
-    assert len(keys) == len(set(keys)) and first < set(keys)
-    assert {(r.page_id, r.pos) for r in reports.listing_records(spark, sf001).collect()} == set(keys)
+        pq.write_table(pq.read_table(os.path.join(src, f"{t}.parquet")), os.path.join(dst, f"{t}.parquet"))
+
+
+@pytest.mark.parametrize("rows", ["sf001", "odd"])
+def test_ingest_stream_equals_one_run_per_batch_and_survives_a_restart(spark, scratch, rows, request):
+    source = request.getfixturevalue(rows)
+    data, out = os.path.join(scratch, "data"), os.path.join(scratch, "out")
+    _split(source, data, "odata_pages", 4, "page_id", upto=2)
+    _ingest_tables(source, data)
+    first = [tuple(r) for r in jobs.ingest_stream(spark, data, out).collect()]
+    _split(source, data, "odata_pages", 4, "page_id")
+    got = [tuple(r) for r in jobs.ingest_stream(spark, data, out).collect()]
+    assert len(set(got)) == len(got) and set(first) < set(got)
+
+    store = IngestStore(spark, os.path.join(scratch, "store"))
+    state = [tables.raw_docs(spark, data), tables.text_files(spark, data), tables.quarantine_log(spark, data)]
+    want = set()
+    for k in range(4):
+        pages = spark.read.schema(tables.PAGES_SCHEMA).parquet(os.path.join(data, "odata_pages.parquet", f"part-{k:03d}.parquet"))
+        result = run_batch(store, k + 1, pages, *state, export_files=False)
+        want |= {(*r, k + 1) for r in result.select(*RESULT_COLUMNS).collect()}
+    assert set(got) == want
+    texts = {(r.source, r.doc_name, r.text) for r in jobs.ingested_texts(spark, out).collect()}
+    stored = store.texts().join(store.contents().contents().select("digest", "text"), "digest")
+    assert texts == {(r.source, r.doc_name, r.text) for r in stored.collect()}
