@@ -6,10 +6,11 @@ of the Word suffixes), ``corrupt`` (the base name is quarantined, in any
 source), ``duplicate`` (an earlier record by page_id then pos is still
 undecided with the same source and name), else ``process``.
 
-The first undecided record per (source, doc_name) is found with a min
-aggregate (partial, so a name repeated on a third of all pages costs one row
-per map task) and joined back on its unique (page_id, pos), so no window and
-no join ever gathers a hot name's rows in one task.
+Whatever depends on the name alone is decided once per name: an aggregate (partial, so a
+name repeated on a third of all pages costs one row per map task) finds each name's first
+position, and the done set and the quarantine list are looked up on its small result.
+The listing itself takes part in one join. A name with very many records makes that join
+uneven; Spark splits it over several tasks (``spark.sql.adaptive.skewJoin.enabled``).
 """
 
 from __future__ import annotations
@@ -36,37 +37,28 @@ def triage(
     ``done`` holds (source, doc_name) of documents with text; ``quarantine``
     holds doc_name of documents that could not be opened (shared by sources).
     """
-    done_keys = done.select("source", "doc_name").distinct().withColumn("_done", F.lit(True))
-    blocked = quarantine.select("doc_name").distinct().withColumn("_blocked", F.lit(True))
     # Records without a path (null name) need no lookup; kept out of the joins,
     # where as null keys they would all meet in one task.
     named = flat.filter(F.col("doc_name").isNotNull())
-    unnamed = flat.filter(F.col("doc_name").isNull()).select(
-        "*", F.lit(None).cast("boolean").alias("_done"), F.lit(None).cast("boolean").alias("_blocked")
-    )
-    flagged = (
-        named.join(done_keys, ["source", "doc_name"], "left")
+    unnamed = flat.filter(F.col("doc_name").isNull()).withColumn("decision", F.lit("error"))
+    done_keys = done.select("source", "doc_name").distinct().withColumn("_done", F.lit(True))
+    blocked = quarantine.select("doc_name").distinct().withColumn("_blocked", F.lit(True))
+    word = is_word(F.col("file_path"), suffixes)
+    names = (
+        named.groupBy("source", "doc_name")
+        .agg(F.min(F.when(word, position_key("page_id", "pos"))).alias("_first"))
+        .join(done_keys, ["source", "doc_name"], "left")
         .join(blocked, "doc_name", "left")
-        .unionByName(unnamed)
     )
-    early = (
-        F.when(F.col("file_path").isNull(), F.lit("error"))
-        .when(F.col("_done").isNotNull(), F.lit("done"))
-        .when(~is_word(F.col("file_path"), suffixes), F.lit("not_word"))
+    decision = (
+        F.when(F.col("_done").isNotNull(), F.lit("done"))
+        .when(~word, F.lit("not_word"))
         .when(F.col("_blocked").isNotNull(), F.lit("corrupt"))
+        .when(F.col("_first") == position_key("page_id", "pos"), F.lit("process"))
+        .otherwise(F.lit("duplicate"))
     )
-    flagged = flagged.withColumn("_early", early)
-    firsts = (
-        flagged.filter(F.col("_early").isNull())
-        .groupBy("source", "doc_name")
-        .agg(F.min(position_key("page_id", "pos")).alias("_k"))
-        .select(*position_of("_k"), F.lit(True).alias("_first"))
-    )
-    decided = flagged.join(firsts, ["page_id", "pos"], "left").withColumn(
-        "decision",
-        F.coalesce(F.col("_early"), F.when(F.col("_first").isNotNull(), F.lit("process")).otherwise(F.lit("duplicate"))),
-    )
-    return decided.drop("_done", "_blocked", "_early", "_first")
+    decided = named.join(names, ["source", "doc_name"]).withColumn("decision", decision)
+    return decided.select(*flat.columns, "decision").unionByName(unnamed)
 
 
 _POS_SPAN = 1 << 32
@@ -82,14 +74,6 @@ def position_key(page_id: str, pos: str):
     return F.col(page_id).cast("decimal(38,0)") * F.lit(_POS_SPAN).cast("decimal(38,0)") + F.col(pos).cast("decimal(38,0)")
 
 
-def position_of(key: str) -> list:
-    """``page_id`` and ``pos`` back from a position key."""
-    k = F.col(key)
-    span = F.lit(_POS_SPAN).cast("decimal(38,0)")
-    page_id = F.floor(k / span)
-    return [page_id.cast("bigint").alias("page_id"), (k - page_id * span).cast("int").alias("pos")]
-
-
 def decision_counts() -> list:
     """``n_<decision>`` count columns for an aggregation over triaged rows.
 

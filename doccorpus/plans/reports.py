@@ -137,6 +137,24 @@ def listing_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.versions()
 
 
+def crawl_ranges(spark: SparkSession, folder: str) -> DataFrame:
+    """Id ranges of similar size for a parallel crawl of each source."""
+    from doccorpus.operators import crawls
+    from doccorpus.session import work_dir
+
+    ids = tables.store(crawls.listed_ids(tables.odata_pages(spark, folder)), work_dir(spark, "listed_ids"))
+    return crawls.crawl_ranges(ids)
+
+
+def crawl_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """What each month's crawl shares with the one before, from stored summaries of both."""
+    from doccorpus.operators import crawls
+    from doccorpus.session import work_dir
+
+    summaries = crawls.crawl_summaries(tables.odata_pages(spark, folder))
+    return crawls.crawl_overlap(tables.store(summaries, work_dir(spark, "crawl_summaries")))
+
+
 # -- census ---------------------------------------------------------------------------------------
 
 
@@ -447,6 +465,30 @@ def text_store(spark: SparkSession, folder: str) -> DataFrame:
     return store
 
 
+def corpus_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """One action per document name that brings the text store in line with the listing; the repaired store is written."""
+    from doccorpus.operators import extraction as ex
+    from doccorpus.operators.repair import repair_plan, repaired_texts
+    from doccorpus.session import work_dir
+
+    out = work_dir(spark, "repair")
+    texts = tables.text_files(spark, folder)
+    extracted = tables.store(ex.text_store(_extracted(spark, folder)), f"{out}/extracted")
+    flat = listing_ops.listing(tables.odata_pages(spark, folder))
+    plan = tables.store(repair_plan(flat, texts, tables.quarantine_log(spark, folder), extracted), f"{out}/plan")
+    repaired, stray = repaired_texts(plan, texts, extracted)
+    tables.store(repaired, f"{out}/texts", ["source"])
+    tables.store(stray, f"{out}/set_aside", ["source"])
+    return plan
+
+
+def protocol_speeches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every stored protocol split into speeches with their speakers."""
+    from doccorpus.operators.speeches import protocol_speeches as speeches
+
+    return speeches(tables.text_files(spark, folder))
+
+
 def text_store_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Newly extracted texts merged into the existing text store."""
     from doccorpus.operators import extraction as ex

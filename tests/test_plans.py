@@ -43,6 +43,24 @@ def test_triage_has_no_window_or_sort_aggregate(spark, sf001):
     assert "Window" not in plan and "SortAggregate" not in plan
 
 
+def test_triage_moves_whole_records_once(spark, sf001, scratch):
+    flat = tables.store(listing_ops.listing(tables.odata_pages(spark, sf001)), scratch)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for tables of any size
+    try:
+        decided = triage(flat, text_ops.done_names(tables.text_files(spark, sf001)), tables.quarantine_log(spark, sf001))
+        lines = _plan(decided.filter("doc_name is not null").select("page_id", "record", "decision")).splitlines()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    scan = next(k for k, line in enumerate(lines) if "ReadSchema" in line and "record:struct" in line)
+    depth = lines[scan].index("FileScan")
+    above, moves = depth, 0  # walk up from the scan of whole records to the root
+    for line in reversed(lines[:scan]):
+        at = len(line) - len(line.lstrip(" :+-"))
+        if at < above:
+            above, moves = at, moves + ("Exchange" in line)
+    assert moves == 1
+
+
 def test_chosen_documents_are_filtered_in_place(spark, sf001, scratch):
     raw = tables.raw_docs(spark, sf001)
     wanted = tables.store(raw.filter(F.col("http_status") == 200).select("fetch_id"), scratch)
