@@ -278,6 +278,26 @@ def entity_counts(spark: SparkSession, ranges, base: str = API_BASE, transport:
     return todo.mapInArrow(ask, "entity string, request_url string, requested_at timestamp, response string")
 
 
+def count_ranges(ranges: DataFrame, base: str = API_BASE, transport: str = "http") -> DataFrame:
+    """``ranges`` of (source, lo, hi) with ``n``, the number of documents the service counts in each.
+
+    The questions are asked by tasks. An answer that is no number fails its task, which Spark then repeats.
+    """
+    from doccorpus.session import ship_package
+
+    ship_package(ranges.sparkSession)
+
+    def ask(batches):
+        client = make_transport(transport)
+        for batch in batches:
+            rows = batch.to_pylist()
+            bodies = [client.get(count_url(base, r["source"], r["lo"], r["hi"]))[1] or b"" for r in rows]
+            counts = [int(body.decode("utf-8-sig")) for body in bodies]
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(counts, pa.int64())], names=["source", "lo", "hi", "n"])
+
+    return ranges.select("source", "lo", "hi").mapInArrow(ask, "source string, lo long, hi long, n long")
+
+
 _FETCH_SCHEMA = pa.schema(
     [
         ("source", pa.string()),
