@@ -26,9 +26,12 @@ def running_sums(
     order_cols: Sequence[str],
     sum_cols: Sequence[str],
     num_ranges: int | None = None,
+    max_cols: Sequence[str] = (),
 ) -> DataFrame:
     """Add ``cum_<c>`` for each of ``sum_cols`` and ``row_index`` (0-based) within each group.
 
+    For each of ``max_cols``, ``before_<c>`` is the largest value of the rows before this one, null if there is none.
+
     With no ``sum_cols`` this numbers the rows of each group in order.
 
     Rows are ordered by ``order_cols`` within ``group_cols``; the ordering key
@@ -44,10 +47,13 @@ def running_sums(
         "*",
         F.row_number().over(local_w).alias("_local_n"),
         *[F.sum(c).over(local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias(f"_local_{c}") for c in sum_cols],
+        *[F.max(c).over(local_w.rowsBetween(Window.unboundedPreceding, -1)).alias(f"_local_max_{c}") for c in max_cols],
     )
 
     totals = ranged.groupBy("_range", *group_cols).agg(
-        F.count(F.lit(1)).alias("_range_n"), *[F.sum(c).alias(f"_range_{c}") for c in sum_cols]
+        F.count(F.lit(1)).alias("_range_n"),
+        *[F.sum(c).alias(f"_range_{c}") for c in sum_cols],
+        *[F.max(c).alias(f"_range_max_{c}") for c in max_cols],
     )
     before = Window.partitionBy(*group_cols).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -55,6 +61,7 @@ def running_sums(
         *group_cols,
         F.coalesce(F.sum("_range_n").over(before), F.lit(0)).alias("_off_n"),
         *[F.coalesce(F.sum(f"_range_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in sum_cols],
+        *[F.max(f"_range_max_{c}").over(before).alias(f"_off_max_{c}") for c in max_cols],
     )
     # One row per (range, group): bounded by the number of ranges times groups.
     joined = local.join(F.broadcast(offsets), ["_range", *group_cols], "left")
@@ -62,4 +69,5 @@ def running_sums(
         *df.columns,
         (F.col("_off_n") + F.col("_local_n") - 1).cast("bigint").alias("row_index"),
         *[(F.col(f"_off_{c}") + F.col(f"_local_{c}")).alias(f"cum_{c}") for c in sum_cols],
+        *[F.greatest(f"_off_max_{c}", f"_local_max_{c}").alias(f"before_{c}") for c in max_cols],
     )

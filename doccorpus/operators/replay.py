@@ -34,14 +34,8 @@ def _placed(rows: DataFrame) -> DataFrame:
     return counted.filter("kind = 0").join(at, ["entity", "cum_w"], "left").select("entity", "page_id", F.coalesce("cursor", F.lit(FIRST)).alias("cursor"))
 
 
-def crawl_replay(pages: DataFrame, starts: dict[str, int] | None = None) -> DataFrame:
-    """One row per request that a crawl of the archived service makes.
-
-    Each entity starts at its first page, or at its cursor in ``starts``. A request is
-    answered by the usable response with the smallest page id. ``outcome`` is ``next``,
-    ``last`` (no further link) or ``failed`` (no usable response: the crawl ends there).
-    """
-    folder = work_dir(pages.sparkSession, "crawl-replay")
+def archived_answers(pages: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """All responses, and the usable ones with the entity and cursor of the request that each answers."""
     rows = parse_pages(pages.select("page_id", "request_url", "body"), ID_RECORD).select(
         "page_id",
         F.coalesce("entity", entity_of_url("request_url")).alias("entity"),
@@ -53,25 +47,40 @@ def crawl_replay(pages: DataFrame, starts: dict[str, int] | None = None) -> Data
         F.get(F.col("page.value.Id"), F.lit(0)).alias("first_id"),
     )
     rows = store(rows.filter("entity is not null"), f"{folder}/rows")
-    answers = rows.filter("valid and asked").unionByName(rows.drop("cursor").join(_placed(rows), ["entity", "page_id"]))
-    nodes = answers.groupBy("entity", "cursor").agg(F.min(F.struct("page_id", "next_cursor", "n_records")).alias("taken"))
-    nodes = store(nodes.select("entity", "cursor", "taken.*"), f"{folder}/nodes")
+    return rows, rows.filter("valid and asked").unionByName(rows.drop("cursor").join(_placed(rows), ["entity", "page_id"]))
 
-    start = F.lit(FIRST)
-    for entity, cursor in (starts or {}).items():
-        start = F.when(F.col("entity") == entity, F.lit(cursor)).otherwise(start)
-    reached = store(rows.select("entity").distinct().withColumn("cursor", start.cast("long")), f"{folder}/reached")
+
+def reached_from(starts: DataFrame, nodes: DataFrame, folder: str) -> DataFrame:
+    """The requests (entity, cursor) that crawls from ``starts`` make, by the next cursors of ``nodes``."""
+    reached = store(starts.select("entity", "cursor"), f"{folder}/reached")
     links = nodes.filter("next_cursor > cursor").select("entity", "cursor", F.col("next_cursor").alias("to"))
     turn = 0
     while True:
         more = store(reached.join(links, ["entity", "cursor"]).select("entity", F.col("to").alias("cursor")), f"{folder}/more{turn}")
         if more.isEmpty():
-            break
+            return reached
         reached = reached.unionByName(more)
         onward = links.select("entity", F.col("cursor").alias("to"), F.col("to").alias("beyond"))
         links = store(links.join(onward, ["entity", "to"]).select("entity", "cursor", F.col("beyond").alias("to")), f"{folder}/links{turn}")
         turn += 1
 
+
+def crawl_replay(pages: DataFrame, starts: dict[str, int] | None = None) -> DataFrame:
+    """One row per request that a crawl of the archived service makes.
+
+    Each entity starts at its first page, or at its cursor in ``starts``. A request is
+    answered by the usable response with the smallest page id. ``outcome`` is ``next``,
+    ``last`` (no further link) or ``failed`` (no usable response: the crawl ends there).
+    """
+    folder = work_dir(pages.sparkSession, "crawl-replay")
+    rows, answers = archived_answers(pages, folder)
+    nodes = answers.groupBy("entity", "cursor").agg(F.min(F.struct("page_id", "next_cursor", "n_records")).alias("taken"))
+    nodes = store(nodes.select("entity", "cursor", "taken.*"), f"{folder}/nodes")
+
+    start = F.lit(FIRST)
+    for entity, cursor in (starts or {}).items():
+        start = F.when(F.col("entity") == entity, F.lit(cursor)).otherwise(start)
+    reached = reached_from(rows.select("entity").distinct().withColumn("cursor", start.cast("long")), nodes, folder)
     made = reached.join(nodes, ["entity", "cursor"], "left")
     bad = rows.filter("asked and not valid").select("entity", "cursor", F.col("page_id").alias("bad_id"))
     retries = bad.join(made, ["entity", "cursor"]).filter("page_id is null or bad_id < page_id").groupBy("entity", "cursor").agg(F.count("*").alias("n"))

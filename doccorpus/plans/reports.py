@@ -146,6 +146,18 @@ def crawl_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return crawls.crawl_ranges(ids)
 
 
+def listing_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every listed document as an endless feed delivers it, stopped after three requests and continued."""
+    from doccorpus.plans.feed import ListingFeed
+    from doccorpus.session import work_dir
+
+    pages = tables.odata_pages(spark, folder)
+    feed = ListingFeed(spark, work_dir(spark, "feed"))
+    feed.advance(pages, most_requests=3)
+    feed.advance(pages)
+    return feed.delivered()
+
+
 def crawl_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """What each month's crawl shares with the one before, from stored summaries of both."""
     from doccorpus.operators import crawls
