@@ -1,7 +1,7 @@
 """Document fingerprints from prefix polynomial hashes.
 
 A text's prefix array holds, for each position, the sum of its code points times
-powers of a base, modulo 2**64. The hash of any span then takes two look-ups,
+powers of a base, modulo the prime 2**61 - 1. The hash of any span then takes two look-ups,
 so spans compare in constant time and the longest common extension of two
 positions is found by binary search. A fingerprint samples the hashes of all
 short spans of the text, so likeness of texts shows as likeness of fingerprints.
@@ -23,7 +23,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from doccorpus.llm.common import col, pieces
 from doccorpus.session import ship_package
 
-BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
+PRIME = 2**61 - 1  # modulo a power of two, some regular texts would share their hashes
+BASE = 0x9E3779B97F4A7C15 % PRIME
 SPAN, SHORT_SPAN, SHORT_TEXT = 12, 4, 64
 BINS = 64
 
@@ -35,6 +36,26 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
+def reduced(x: np.ndarray) -> np.ndarray:
+    """64-bit values modulo the prime."""
+    x = (x & np.uint64(PRIME)) + (x >> np.uint64(61))
+    return np.where(x >= PRIME, x - np.uint64(PRIME), x)
+
+
+def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Products modulo the prime, from halves of 31 bits, as 2**62 leaves 2 and 2**61 leaves 1."""
+    half, low = np.uint64(31), np.uint64(2**31 - 1)
+    a1, a0, b1, b0 = a >> half, a & low, b >> half, b & low
+    middle = a1 * b0 + a0 * b1
+    return reduced((a1 * b1 << np.uint64(1)) + (middle >> np.uint64(30)) + ((middle & np.uint64(2**30 - 1)) << half) + a0 * b0)
+
+
+def running(x: np.ndarray) -> np.ndarray:
+    """Running sums modulo the prime, with the upper and lower bits summed apart so that neither overflows."""
+    upper, lower = np.cumsum(x >> np.uint64(32)), np.cumsum(x & np.uint64(2**32 - 1))
+    return reduced(product(reduced(upper), np.uint64(2**32)) + reduced(lower))
+
+
 class Powers:
     """Powers of the base and of its inverse, as far as any text so far needed."""
 
@@ -43,13 +64,13 @@ class Powers:
 
     def upto(self, n: int) -> np.ndarray:
         while (m := self.table.shape[1]) < n:
-            jump = np.array([[pow(b, m, 2**64)] for b in (BASE, pow(BASE, -1, 2**64))], np.uint64)
-            self.table = np.hstack([self.table, self.table * jump])
+            jump = np.array([[pow(b, m, PRIME)] for b in (BASE, pow(BASE, -1, PRIME))], np.uint64)
+            self.table = np.hstack([self.table, product(self.table, jump)])
         return self.table[:, :n]
 
 
 POWERS = Powers()
-SYMBOLS = mixed(np.arange(1, 0x110001, dtype=np.uint64))  # the value that stands for each code point
+SYMBOLS = reduced(mixed(np.arange(1, 0x110001, dtype=np.uint64)))  # the value that stands for each code point
 
 
 class HashedText:
@@ -58,20 +79,21 @@ class HashedText:
     def __init__(self, text: str):
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32)
         self.prefix = np.zeros(len(codes) + 1, np.uint64)
-        np.cumsum(SYMBOLS[codes] * POWERS.upto(len(codes) + 1)[0, :-1], out=self.prefix[1:])
+        self.prefix[1:] = running(product(SYMBOLS[codes], POWERS.upto(len(codes) + 1)[0, :-1]))
 
     def __len__(self) -> int:
         return len(self.prefix) - 1
 
     def span(self, start: int, end: int) -> int:
         """The hash of the span, the same wherever in a text it stands."""
-        return (int(self.prefix[end]) - int(self.prefix[start])) * int(POWERS.upto(start + 1)[1, start]) % 2**64
+        return (int(self.prefix[end]) - int(self.prefix[start])) * int(POWERS.upto(start + 1)[1, start]) % PRIME
 
     def spans(self, length: int) -> np.ndarray:
         """Hashes of all spans of ``length`` code points (of the whole text if it is shorter)."""
         length = min(length, len(self))
         n = len(self) - length + 1
-        return mixed((self.prefix[length:] - self.prefix[:n]) * POWERS.upto(n)[1])
+        between = reduced(self.prefix[length:] + np.uint64(PRIME) - self.prefix[:n])
+        return mixed(product(between, POWERS.upto(n)[1]))
 
 
 def common_extension(a: HashedText, i: int, b: HashedText, j: int) -> int:
