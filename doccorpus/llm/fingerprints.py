@@ -10,7 +10,7 @@ short spans of the text, so likeness of texts shows as likeness of fingerprints.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -57,19 +57,20 @@ def running(x: np.ndarray) -> np.ndarray:
 
 
 class Powers:
-    """Powers of the base and of its inverse, as far as any text so far needed."""
+    """Powers of a base and of its inverse, as far as any text so far needed."""
 
-    def __init__(self) -> None:
+    def __init__(self, base: int, modulus: int, times: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> None:
+        self.bases, self.modulus, self.times = (base, pow(base, -1, modulus)), modulus, times
         self.table = np.ones((2, 1), np.uint64)
 
     def upto(self, n: int) -> np.ndarray:
         while (m := self.table.shape[1]) < n:
-            jump = np.array([[pow(b, m, PRIME)] for b in (BASE, pow(BASE, -1, PRIME))], np.uint64)
-            self.table = np.hstack([self.table, product(self.table, jump)])
+            jump = np.array([[pow(b, m, self.modulus)] for b in self.bases], np.uint64)
+            self.table = np.hstack([self.table, self.times(self.table, jump)])
         return self.table[:, :n]
 
 
-POWERS = Powers()
+POWERS = Powers(BASE, PRIME, product)
 SYMBOLS = reduced(mixed(np.arange(1, 0x110001, dtype=np.uint64)))  # the value that stands for each code point
 
 

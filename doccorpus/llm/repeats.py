@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from doccorpus.llm.common import col, pieces
-from doccorpus.llm.fingerprints import POWERS, SYMBOLS, mixed
+from doccorpus.llm.fingerprints import Powers, mixed
 from doccorpus.llm.similar import bucket_rows, gather_batch
 from doccorpus.session import ship_package, work_dir
 from doccorpus.sources.tables import store
@@ -32,6 +32,10 @@ PERIOD = 57
 COVER = (1, 6, 7, 9, 19, 38, 42, 49)  # every remainder modulo 57 is a difference of two of these
 NAME = LENGTH - PERIOD + 1
 
+# Strings are hashed modulo 2**64, which keeps all bits.
+POWERS = Powers(0x9E3779B97F4A7C15, 2**64, np.multiply)
+SYMBOLS = mixed(np.arange(1, 257, dtype=np.uint64))
+
 
 def span_hashes(data: np.ndarray, length: int, at: np.ndarray) -> np.ndarray:
     """64-bit hashes of the ``length`` bytes from each position in ``at`` on."""
