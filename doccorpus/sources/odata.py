@@ -8,6 +8,8 @@
   archive; a page without
   ``value`` is requested again after a bounded, growing wait, and an entity that
   runs out of retries ends with a row flagged ``gave_up``.
+* ``spark.readStream.format("odata")`` delivers the same rows as the listings grow. Its
+  checkpoint holds the last id read of each entity, from where a restarted stream goes on.
 * ``entity_counts`` asks the ``/$count`` endpoint of each entity for an id range.
 * ``fetch_documents`` downloads documents with ``mapInArrow``; the number of
   partitions caps concurrent requests against the server.
@@ -26,11 +28,11 @@ import os
 import time
 import urllib.error
 import urllib.request
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 from doccorpus.config import API_BASE
 
@@ -110,6 +112,11 @@ def follow_url(base: str, next_link: str) -> str:
     return f"{base}{head.split('?', 1)[0]}?$format=json&$" + tail
 
 
+def newest_url(base: str, entity: str) -> str:
+    """Request URL of an entity's record with the largest id."""
+    return f"{base}{entity}?$format=json&$orderby=Id desc&$top=1"
+
+
 def _usable(body: bytes | None):
     if not body:
         return None
@@ -159,6 +166,10 @@ class ODataReader(DataSourceReader):
             parts.extend(EntityPartition(e, start, stop, k) for k, (start, stop) in enumerate(zip(starts, stops)))
         return parts
 
+    def wait(self, attempt: int) -> None:
+        """Pause before the given retry, each time twice as long."""
+        time.sleep(min(self.backoff * (2 ** (attempt - 1)), 300.0))
+
     def read(self, partition: EntityPartition) -> Iterator[tuple]:
         transport = make_transport(self.transport, self.timeout)
         url = first_url(self.base, partition.entity, partition.start_token)
@@ -184,7 +195,7 @@ class ODataReader(DataSourceReader):
                 if page is not None or gave_up:
                     break
                 attempt += 1
-                time.sleep(min(self.backoff * (2 ** (attempt - 1)), 300.0))
+                self.wait(attempt)
             seq += 1
             if page is None or (self.max_pages and seq >= self.max_pages):
                 return
@@ -196,6 +207,55 @@ class ODataReader(DataSourceReader):
             url = follow_url(self.base, link) if link else None
 
 
+class ODataStreamReader(DataSourceStreamReader):
+    """New pages of each entity; the offset is the last id read per entity, -1 before the first page.
+
+    Each micro-batch asks the service for the newest id of every entity and reads the pages
+    up to it, with the same options and id ranges as a single crawl. A page without a usable
+    answer fails its task after the last retry, so a stream never moves past it. Documents that
+    appear while a batch is read can come twice, in its last page and in the next batch.
+    """
+
+    def __init__(self, options: dict):
+        self.crawl = ODataReader(options)
+        self.crawl.max_pages = 0  # a chain cut short would leave a gap behind the offset
+
+    def initialOffset(self) -> dict:
+        tokens = {e: self.crawl.start_tokens.get(e) for e in self.crawl.entities}
+        return {e: int(token.rsplit("=", 1)[-1].rstrip("L")) if token else -1 for e, token in tokens.items()}
+
+    def latestOffset(self) -> dict:
+        transport = make_transport(self.crawl.transport, self.crawl.timeout)
+        return {e: self._newest(transport, e) for e in self.crawl.entities}
+
+    def _newest(self, transport, entity: str) -> int:
+        url = newest_url(self.crawl.base, entity)
+        for attempt in range(self.crawl.max_retries + 1):
+            if attempt:
+                self.crawl.wait(attempt)
+            status, body, _ = transport.get(url)
+            page = _usable(body) if status == 200 else None
+            if page is not None:
+                return max((record["Id"] for record in page["value"]), default=-1)
+        raise RuntimeError(f"no usable answer from {url}")
+
+    def partitions(self, start: dict, end: dict) -> list[EntityPartition]:
+        parts = []
+        for entity, last in end.items():
+            first = start.get(entity, -1)
+            if last > first:
+                cuts = [first, *(i for i in self.crawl.splits.get(entity, []) if first < i < last), last]
+                tokens = [f"{entity}?$skiptoken={i}L" if i >= 0 else None for i in cuts]
+                parts += [EntityPartition(entity, token, stop, k) for k, (token, stop) in enumerate(zip(tokens, cuts[1:]))]
+        return parts
+
+    def read(self, partition: EntityPartition) -> Iterator[tuple]:
+        for row in self.crawl.read(partition):
+            if row[-1]:
+                raise RuntimeError(f"no usable answer from {row[4]}")
+            yield row
+
+
 class ODataDataSource(DataSource):
     """``spark.read.format("odata").option("entities", "DocBill,DocPlenumSession").load()``."""
 
@@ -209,14 +269,26 @@ class ODataDataSource(DataSource):
     def reader(self, schema):
         return ODataReader(self.options)
 
+    def streamReader(self, schema):
+        return ODataStreamReader(self.options)
+
 
 def read_listing(spark: SparkSession, entities, **options) -> DataFrame:
     """Crawl ``entities`` now; options as in ``ODataReader`` (base, transport, startTokens, ...)."""
+    return _load(spark, spark.read, entities, options)
+
+
+def stream_listing(spark: SparkSession, entities, **options) -> DataFrame:
+    """Follow the listings of ``entities`` as a stream; options as for ``read_listing``, without ``maxPages``."""
+    return _load(spark, spark.readStream, entities, options)
+
+
+def _load(spark: SparkSession, reader, entities, options: dict) -> DataFrame:
     from doccorpus.session import ship_package
 
     ship_package(spark)
     spark.dataSource.register(ODataDataSource)
-    reader = spark.read.format("odata").option("entities", ",".join(entities))
+    reader = reader.format("odata").option("entities", ",".join(entities))
     for key, value in options.items():
         reader = reader.option(key, json.dumps(value) if isinstance(value, dict) else str(value))
     return reader.load()
@@ -298,6 +370,8 @@ def count_ranges(ranges: DataFrame, base: str = API_BASE, transport: str = "http
     return ranges.select("source", "lo", "hi").mapInArrow(ask, "source string, lo long, hi long, n long")
 
 
+GROUP_ROWS = 1000  # fetched documents handed on together, if they are small
+
 _FETCH_SCHEMA = pa.schema(
     [
         ("source", pa.string()),
@@ -310,12 +384,33 @@ _FETCH_SCHEMA = pa.schema(
 )
 
 
-def fetch_documents(work: DataFrame, transport: str = "http", concurrency: int = 4, timeout: float = 60.0) -> DataFrame:
+def fetched_groups(work: Iterable[tuple[str, str]], client, group_bytes: int) -> Iterator[pa.RecordBatch]:
+    """Fetch each (source, path) in turn; a group is handed on once its documents reach ``group_bytes``."""
+    rows, held = [], 0
+    for source, path in work:
+        status, body, error = client.get(path)
+        content = body if status == 200 else None
+        rows.append((source, path, status, content, dt.datetime.now(dt.timezone.utc), error))
+        held += len(content or b"")
+        if held >= group_bytes or len(rows) >= GROUP_ROWS:
+            yield _as_batch(rows)
+            rows, held = [], 0
+    if rows:
+        yield _as_batch(rows)
+
+
+def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*rows), _FETCH_SCHEMA)], schema=_FETCH_SCHEMA)
+
+
+def fetch_documents(
+    work: DataFrame, transport: str = "http", concurrency: int = 4, timeout: float = 60.0, group_bytes: int = 32 * 1024 * 1024
+) -> DataFrame:
     """Download each (source, file_path) of ``work``; ``concurrency`` partitions fetch at once.
 
-    A request that raises gives a row with null status and the error text; it
-    never fails the task. Write the result once and read it back: every action
-    on an unsaved fetch would download again.
+    A task holds ``group_bytes`` of documents and one document more at most. A request that
+    raises gives a row with null status and the error text; it never fails the task. Write
+    the result once and read it back: every action on an unsaved fetch would download again.
     """
     from doccorpus.session import ship_package
 
@@ -323,17 +418,8 @@ def fetch_documents(work: DataFrame, transport: str = "http", concurrency: int =
 
     def fetch(batches):
         client = make_transport(transport, timeout)
-        for batch in batches:
-            out = {k: [] for k in _FETCH_SCHEMA.names}
-            for source, path in zip(batch.column("source").to_pylist(), batch.column("file_path").to_pylist()):
-                status, body, error = client.get(path)
-                out["source"].append(source)
-                out["file_path"].append(path)
-                out["http_status"].append(status)
-                out["content"].append(body if status == 200 else None)
-                out["fetched_at"].append(dt.datetime.now(dt.timezone.utc))
-                out["error"].append(error)
-            yield pa.RecordBatch.from_pydict(out, schema=_FETCH_SCHEMA)
+        paths = (pair for batch in batches for pair in zip(*(column.to_pylist() for column in batch.columns)))
+        yield from fetched_groups(paths, client, group_bytes)
 
     return (
         work.select("source", "file_path")

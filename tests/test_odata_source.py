@@ -3,8 +3,20 @@
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
+
 from doccorpus.operators.census import census
-from doccorpus.sources.odata import entity_counts, fetch_documents, follow_url, read_listing, to_page_archive
+from doccorpus.sources.odata import (
+    entity_counts,
+    fetch_documents,
+    fetched_groups,
+    follow_url,
+    newest_url,
+    read_listing,
+    stream_listing,
+    to_page_archive,
+)
 
 BASE = "https://api.example.org/odata/Info.svc/"
 
@@ -99,3 +111,50 @@ def test_split_crawl_covers_the_chain_once_and_feeds_the_reports(spark, scratch)
     more = to_page_archive(spark.createDataFrame(crawl), after=4).orderBy("page_id").collect()
     assert [r.page_id for r in more] == [5, 6, 7, 8] and not any(r.gave_up for r in more)
     assert [r.fetched_at for r in more] == sorted(r.fetched_at for r in crawl)
+
+
+def test_restarted_stream_goes_on_at_its_cursor(spark, scratch):
+    served, out = os.path.join(scratch, "served"), os.path.join(scratch, "out")
+    os.mkdir(served)
+
+    def run(bills, sessions, **more):
+        """Serve made-up pages of two entities, given as the ids of each page, and let the stream read what is new."""
+        answers = {}
+        for entity, pages in (("DocBill", bills), ("DocPlenumSession", sessions)):
+            answers[newest_url(BASE, entity)] = [(503, None), (200, _page(entity, pages[-1][-1:] if pages else []))]
+            cursor = None
+            for k, ids in enumerate(pages):
+                url = f"{BASE}{entity}?$format=json" + (f"&$skiptoken={cursor}L" if cursor else "")
+                cursor = ids[-1]
+                answers[url] = [(200, _page(entity, ids, cursor if k < len(pages) - 1 else None))]
+        _serve(served, answers | more.pop("answers", {}))
+        feed = stream_listing(
+            spark, ["DocBill", "DocPlenumSession"], base=BASE, transport=f"folder:{served}", backoffSeconds=0, maxRetries=1, **more
+        )
+        writer = feed.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "state"))
+        writer.trigger(availableNow=True).start(out).awaitTermination()
+        return sorted(r.request_url.replace(BASE, "") for r in spark.read.parquet(out).collect())
+
+    first = run([[1, 2], [3, 4], [5]], [])
+    assert first == ["DocBill?$format=json", "DocBill?$format=json&$skiptoken=2L", "DocBill?$format=json&$skiptoken=4L"]
+    assert run([[1, 2], [3, 4], [5]], []) == first
+
+    # The next page is out of order at first: the stream stops and loses nothing.
+    broken = {f"{BASE}DocBill?$format=json&$skiptoken=5L": [(503, None)]}
+    with pytest.raises(StreamingQueryException, match="no usable answer"):
+        run([[1, 2], [3, 4, 5], [6, 7], [8, 9]], [[1]], answers=broken)
+    grown = run([[1, 2], [3, 4, 5], [6, 7], [8, 9]], [[1]], splitIds={"DocBill": [2, 7]})
+    new = ["DocBill?$format=json&$skiptoken=5L", "DocBill?$format=json&$skiptoken=7L", "DocPlenumSession?$format=json"]
+    assert grown == sorted(first + new)
+
+
+def test_fetched_documents_are_grouped_by_bytes():
+    class Client:
+        def get(self, path):
+            return (200, b"x" * int(path), None) if path != "0" else (404, None, None)
+
+    sizes = [5, 5, 0, 30, 1, 9, 2]
+    groups = [batch.to_pydict() for batch in fetched_groups([("A", str(n)) for n in sizes], Client(), 10)]
+    assert [g["file_path"] for g in groups] == [["5", "5"], ["0", "30"], ["1", "9"], ["2"]]
+    assert [len(c or b"") for g in groups for c in g["content"]] == sizes
+    assert list(fetched_groups([], Client(), 10)) == []
