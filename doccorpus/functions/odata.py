@@ -21,6 +21,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 from doccorpus.config import API_BASE
@@ -84,6 +85,24 @@ ID_RECORD = StructType([StructField("Id", LongType())])
 ID_PATH_RECORD = StructType([StructField("Id", LongType()), StructField("FilePath", StringType())])
 
 
+# A listing record with all fields that it has, whatever their names and types.
+WHOLE_RECORD = VariantType()
+
+
+def whole_record(record: Column) -> Column:
+    """Id and path of a ``WHOLE_RECORD``, and ``content``: its fields as JSON, sorted by name and without nulls.
+
+    Records are equal exactly if their contents are: 7 and "7" differ, a missing field and a null do not.
+    """
+    text = F.to_json(record)
+    filled = F.map_filter(F.try_variant_get(record, "$", "map<string,variant>"), lambda _, value: ~F.is_variant_null(value))
+    return F.struct(
+        F.try_variant_get(record, "$.Id", "long").alias("Id"),
+        F.try_variant_get(record, "$.FilePath", "string").alias("FilePath"),
+        F.when(F.contains(text, F.lit(":null")), F.coalesce(F.to_json(filled), text)).otherwise(text).alias("content"),
+    )
+
+
 def page_schema(record: DataType = LISTING_RECORD) -> StructType:
     """Schema of a page envelope holding records of type ``record``."""
     return StructType(

@@ -3,8 +3,9 @@
 The page-mode term is worked out on the page's record array before it is
 exploded (``filter``/``transform`` on the array), so stamping one term on all
 records of a page needs no shuffle and does not depend on batch boundaries.
-Records are compared as whole structs over the declared record schema: a
-missing field and a JSON null are both null, and nulls compare equal.
+Records are compared as whole structs: a missing field and a JSON null are both
+null, and nulls compare equal. Reports about differing records read them with every
+field they have (``WHOLE_RECORD``), the others with the declared fields.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from doccorpus.config import FILES_PREFIX, TERM_BOUND, UNKNOWN_TERM, WORD_SUFFIXES
-from doccorpus.functions.odata import ID_PATH_RECORD, LISTING_RECORD
+from doccorpus.functions.odata import ID_PATH_RECORD, LISTING_RECORD, WHOLE_RECORD, whole_record
 from doccorpus.functions.paths import base_name, file_format, is_word, path_term, suffix
 from doccorpus.operators.pages import valid_pages
 
@@ -40,9 +41,13 @@ def listing(
     doc_id, file_path, doc_name, term (page mode), row_term (the record's own
     path term, -1 when none), file_format and page_records (size of the
     page). With ``keep_empty_pages`` a page without records keeps one row
-    whose pos and record are null.
+    whose pos and record are null. With ``WHOLE_RECORD`` the struct holds
+    Id, FilePath and the record's whole content as text.
     """
-    pages = valid_pages(pages, record).select(
+    pages = valid_pages(pages, record)
+    if record == WHOLE_RECORD:
+        pages = pages.withColumn("page", F.col("page").withField("value", F.transform("page.value", whole_record)))
+    pages = pages.select(
         "page_id",
         "fetched_at",
         F.col("entity").alias("source"),
@@ -102,13 +107,13 @@ def dedup_groups(flat: DataFrame, term_col: str = "term") -> DataFrame:
 
 def listing_dedup(pages: DataFrame, **kw) -> DataFrame:
     """Repeated listing records removed; records differing in any field or term stay apart."""
-    return dedup_groups(listing(pages, **kw)).select(
+    return dedup_groups(listing(pages, record=WHOLE_RECORD, **kw)).select(
         "source",
         F.col("record.Id").alias("doc_id"),
         F.col("record.FilePath").alias("file_path"),
         "term",
         "file_format",
-        F.col("record.LastUpdated").alias("last_updated"),
+        F.get_json_object("record.content", "$.LastUpdated").alias("last_updated"),
         "n_copies",
     )
 
@@ -161,7 +166,7 @@ def record_path_parts(
 def listing_changes(pages: DataFrame) -> DataFrame:
     """Documents whose listed record changed between crawls (two or more versions)."""
     versions = (
-        listing(pages)
+        listing(pages, record=WHOLE_RECORD)
         .groupBy("source", "doc_id", "record")
         .agg(F.min("fetched_at").alias("first_seen"), F.max("fetched_at").alias("last_seen"))
     )
@@ -215,7 +220,7 @@ def record_audit(pages: DataFrame) -> DataFrame:
     empty page keeps one row with a null position); de-duplication is a
     second aggregation keyed by the whole record.
     """
-    return audit_listing(listing(pages, keep_empty_pages=True))
+    return audit_listing(listing(pages, record=WHOLE_RECORD, keep_empty_pages=True))
 
 
 def audit_listing(flat: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from doccorpus.functions.odata import WHOLE_RECORD
 from doccorpus.operators import census as census_ops
 from doccorpus.operators import listing as listing_ops
 from doccorpus.operators import pages as page_ops
@@ -96,7 +97,7 @@ def record_path_parts(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Per source audit of pages, records, missing paths, de-duplicated records and ids."""
-    return listing_ops.audit_listing(_stored_listing(spark, folder, keep_empty_pages=True))
+    return listing_ops.audit_listing(_stored_listing(spark, folder, keep_empty_pages=True, record=WHOLE_RECORD))
 
 
 def listing_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -327,7 +328,7 @@ def ingest_coverage(spark: SparkSession, folder: str) -> DataFrame:
 # -- triage ---------------------------------------------------------------------------------------
 
 
-def _stored_listing(spark: SparkSession, folder: str, keep_empty_pages: bool = False) -> DataFrame:
+def _stored_listing(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The flattened listing, written once to the shared folder and read back.
 
     Reports that read the listing along two plan branches (an aggregate
@@ -335,14 +336,14 @@ def _stored_listing(spark: SparkSession, folder: str, keep_empty_pages: bool = F
     """
     from doccorpus.session import work_dir
 
-    flat = listing_ops.listing(tables.odata_pages(spark, folder), keep_empty_pages=keep_empty_pages)
+    flat = listing_ops.listing(tables.odata_pages(spark, folder), **options)
     return tables.store(flat, work_dir(spark, "listing"))
 
 
 def _decided(spark: SparkSession, folder: str, keep_empty_pages: bool = False) -> DataFrame:
     from doccorpus.operators.triage import triage
 
-    flat = _stored_listing(spark, folder, keep_empty_pages)
+    flat = _stored_listing(spark, folder, keep_empty_pages=keep_empty_pages)
     done = text_ops.done_names(tables.text_files(spark, folder))
     return triage(flat, done, tables.quarantine_log(spark, folder))
 
