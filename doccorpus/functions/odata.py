@@ -89,17 +89,26 @@ ID_PATH_RECORD = StructType([StructField("Id", LongType()), StructField("FilePat
 WHOLE_RECORD = VariantType()
 
 
+def record_path(record: Column) -> Column:
+    """The path of a ``WHOLE_RECORD``."""
+    return F.try_variant_get(record, "$.FilePath", "string")
+
+
 def whole_record(record: Column) -> Column:
     """Id and path of a ``WHOLE_RECORD``, and ``content``: its fields as JSON, sorted by name and without nulls.
 
     Records are equal exactly if their contents are: 7 and "7" differ, a missing field and a null do not.
     """
-    text = F.to_json(record)
     filled = F.map_filter(F.try_variant_get(record, "$", "map<string,variant>"), lambda _, value: ~F.is_variant_null(value))
+    # Inside the list the text is made once; only the few with nulls are made again without them.
+    content = F.transform(
+        F.array(F.to_json(record)),
+        lambda text: F.when(F.contains(text, F.lit(":null")), F.coalesce(F.to_json(filled), text)).otherwise(text),
+    )
     return F.struct(
         F.try_variant_get(record, "$.Id", "long").alias("Id"),
-        F.try_variant_get(record, "$.FilePath", "string").alias("FilePath"),
-        F.when(F.contains(text, F.lit(":null")), F.coalesce(F.to_json(filled), text)).otherwise(text).alias("content"),
+        record_path(record).alias("FilePath"),
+        F.get(content, 0).alias("content"),
     )
 
 

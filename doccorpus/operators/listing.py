@@ -12,19 +12,19 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from doccorpus.config import FILES_PREFIX, TERM_BOUND, UNKNOWN_TERM, WORD_SUFFIXES
-from doccorpus.functions.odata import ID_PATH_RECORD, LISTING_RECORD, WHOLE_RECORD, whole_record
+from doccorpus.functions.odata import ID_PATH_RECORD, LISTING_RECORD, WHOLE_RECORD, record_path, whole_record
 from doccorpus.functions.paths import base_name, file_format, is_word, path_term, suffix
 from doccorpus.operators.pages import valid_pages
 
 
-def page_term(value_col: str = "page.value", prefix: str = FILES_PREFIX, bound: int = TERM_BOUND):
-    """Term of a page: the path term of its first record that has one, else -1."""
-    terms = F.transform(F.col(value_col), lambda r: path_term(r["FilePath"], prefix, bound))
+def page_term(paths: Column | str = "page.value.FilePath", prefix: str = FILES_PREFIX, bound: int = TERM_BOUND):
+    """Term of a page, given its records' paths: the first path term among them, else -1."""
+    terms = F.transform(paths, lambda path: path_term(path, prefix, bound))
     return F.coalesce(F.get(F.filter(terms, lambda t: t.isNotNull()), 0), F.lit(UNKNOWN_TERM))
 
 
@@ -44,14 +44,13 @@ def listing(
     whose pos and record are null. With ``WHOLE_RECORD`` the struct holds
     Id, FilePath and the record's whole content as text.
     """
-    pages = valid_pages(pages, record)
-    if record == WHOLE_RECORD:
-        pages = pages.withColumn("page", F.col("page").withField("value", F.transform("page.value", whole_record)))
-    pages = pages.select(
+    whole = record == WHOLE_RECORD
+    paths = F.transform("page.value", record_path) if whole else F.col("page.value.FilePath")
+    pages = valid_pages(pages, record).select(
         "page_id",
         "fetched_at",
         F.col("entity").alias("source"),
-        page_term("page.value", prefix, bound).alias("term"),
+        page_term(paths, prefix, bound).alias("term"),
         F.col("page.value").alias("value"),
         F.col("n_records").alias("page_records"),
     )
@@ -59,6 +58,11 @@ def listing(
     flat = pages.select(
         "page_id", "fetched_at", "source", "term", "page_records", explode("value").alias("pos", "record")
     )
+    if whole:
+        # An outer generator keeps the content from being worked out again for filters and derived columns.
+        flat = flat.withColumn("records", F.array(whole_record(F.col("record")))).select(
+            *[c for c in flat.columns if c != "record"], F.explode_outer("records").alias("record")
+        )
     fp = F.col("record.FilePath")
     return flat.select(
         "page_id",
