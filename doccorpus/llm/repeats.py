@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from doccorpus.llm.common import col, pieces
 from doccorpus.llm.fingerprints import Powers, mixed
-from doccorpus.llm.similar import bucket_rows, gather_batch
+from doccorpus.llm.similar import bucket_rows, gather_batch, owners
 from doccorpus.session import ship_package, work_dir
 from doccorpus.sources.tables import store
 
@@ -83,16 +83,18 @@ def _edges(buckets: int) -> np.ndarray:
 
 def _count_in_texts(table: pa.Table) -> pa.Table:
     """Replace each hash by how often it occurs in different texts, up to 255; whole copies count as one text."""
-    hashes = np.concatenate([np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()])
-    sizes = [np.frombuffer(s, np.int32) for s in table["sizes"].to_pylist()]
+    parts = [np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()]
+    hashes = np.concatenate(parts)
+    documents, lengths = zip(*(np.unique(owners(s), return_counts=True) for s in table["steps"].to_pylist()))
     marks = [np.array(m, np.int64) for m in table["marks"].to_pylist()]
-    marks = np.concatenate([m[s > 0] if len(m) == len(s) else m for m, s in zip(marks, sizes)])
+    marks = np.concatenate([m if ids is None else m[d] for m, d, ids in zip(marks, documents, table["ids"].to_pylist())])
     kept = np.zeros(len(marks), bool)
     kept[np.unique(marks, return_index=True)[1]] = True
-    lengths = np.concatenate(sizes)
-    values, counts = np.unique(hashes[np.repeat(kept, lengths[lengths > 0])], return_counts=True)
-    found = np.minimum(counts, 255).astype(np.uint8)[np.searchsorted(values, hashes)]
-    ends = np.cumsum([s.sum() for s in sizes])[:-1]
+    values, counts = np.unique(hashes[np.repeat(kept, np.concatenate(lengths))], return_counts=True)
+    found = np.zeros(0, np.uint8)
+    if len(hashes):
+        found = np.minimum(counts, 255).astype(np.uint8)[np.searchsorted(values, hashes)]
+    ends = np.cumsum([len(part) for part in parts])[:-1]
     return table.set_column(2, "hashes", pa.array([part.tobytes() for part in np.split(found, ends)], pa.binary()))
 
 

@@ -33,6 +33,10 @@ PIVOTS = 20  # documents of a family that every one of its chunks holds, which l
 LEAF = 16
 KNOWN_WORDS = 1_000_000
 
+# Hashes of a batch of documents: 64 for each bucket, within these bounds; and the most documents in one.
+LEAST_HASHES, MOST_HASHES = 150_000, 4_000_000
+MOST_DOCUMENTS = 10_000
+
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -84,39 +88,65 @@ def bucket_rows(
 ) -> DataFrame:
     """Per batch of documents and bucket of the hash range: the low halves of the hashes, document after document.
 
-    ``sizes`` tells how many belong to each document. The first bucket's row also
-    carries the ids and the documents' own hashes; with ``all_marks`` the others carry the
-    own hashes of the documents they have something of. ``hashed`` gives a text's sorted
-    hashes and its own one.
+    ``steps`` has, for each hash, how many documents further it belongs than the one before
+    it. A batch grows with the number of buckets, so that a row holds many hashes; buckets
+    without any have no row. Only the first one always has: its row also carries the ids and
+    the documents' own hashes. With ``all_marks`` the others carry the own hashes of the
+    documents they have something of. ``hashed`` gives a text's sorted hashes and its own one.
     """
     buckets = max(16, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    step = 2**64 // buckets + 1
+    enough = min(MOST_HASHES, max(LEAST_HASHES, 64 * buckets))
+    width = np.uint64(2**64 // buckets + 1)
+
+    def packed(batch_id: int, ids: list, sets: list[np.ndarray], own: list[int]) -> pa.RecordBatch:
+        hashes = np.concatenate(sets)
+        bucket = (hashes // width).astype(np.uint16 if buckets <= 65536 else np.uint32)
+        order = np.argsort(bucket, kind="stable")
+        low, owner = hashes[order].astype(np.uint32), np.repeat(np.arange(len(sets)), list(map(len, sets)))[order]
+        found, starts = np.unique(bucket[order], return_index=True)
+        steps = np.diff(owner, prepend=0)
+        steps[starts] = owner[starts]
+        if not len(found) or found[0]:
+            found, starts = np.append(0, found), np.append(0, starts)
+        spans = list(zip(starts, [*starts[1:], len(low)]))
+        steps, own_hashes = steps.astype(np.uint16), np.array(own, np.int64)
+        others = [own_hashes[np.unique(owner[a:b])] if all_marks else None for a, b in spans[1:]]
+        columns = [
+            pa.array([batch_id] * len(found)),
+            pa.array(found.astype(np.int32)),
+            pa.array([low[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([steps[a:b].tobytes() for a, b in spans], pa.binary()),
+            pa.array([ids] + [None] * len(others), pa.list_(pa.int64())),
+            pa.array([own_hashes, *others], pa.list_(pa.int64())),
+        ]
+        return pa.RecordBatch.from_arrays(columns, ["batch", "bucket", "hashes", "steps", "ids", "marks"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         batch_id = TaskContext.get().partitionId() << 32
-        edges = np.array([step * k for k in range(1, buckets)], np.uint64)
+        ids, sets, own, held = [], [], [], 0
         for batch in pieces(batches):
-            sets, own = zip(*(hashed(text or "") for text in batch.column(1).to_pylist()))
-            cuts = np.stack([np.concatenate([[0], np.searchsorted(s, edges), [len(s)]]) for s in sets])
-            rows = []
-            for k in range(buckets):
-                low = [s[a:b].astype(np.uint32) for s, a, b in zip(sets, cuts[:, k], cuts[:, k + 1])]
-                rows.append((np.concatenate(low).tobytes(), (cuts[:, k + 1] - cuts[:, k]).astype(np.int32).tobytes()))
-            first = pa.array([batch.column(0).to_pylist()] + [None] * (buckets - 1), pa.list_(pa.int64()))
-            there = cuts[:, 1:] > cuts[:, :-1]
-            others = [[own[d] for d in np.flatnonzero(there[:, k])] if all_marks else None for k in range(1, buckets)]
-            marks = pa.array([list(own), *others], pa.list_(pa.int64()))
-            hashes, sizes = zip(*rows)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([batch_id] * buckets), pa.array(range(buckets), pa.int32()), pa.array(hashes), pa.array(sizes), first, marks],
-                ["batch", "bucket", "hashes", "sizes", "ids", "marks"],
-            )
-            batch_id += 1
-
-    kind = "batch long, bucket int, hashes binary, sizes binary, ids array<long>, marks array<long>"
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                hashes, mark = hashed(text or "")
+                ids.append(key)
+                sets.append(hashes)
+                own.append(mark)
+                held += len(hashes)
+                if held >= enough or len(ids) >= MOST_DOCUMENTS:
+                    yield packed(batch_id, ids, sets, own)
+                    ids, sets, own, held = [], [], [], 0
+                    batch_id += 1
+        if ids:
+            yield packed(batch_id, ids, sets, own)
+
+    kind = "batch long, bucket int, hashes binary, steps binary, ids array<long>, marks array<long>"
     return docs.select(col(id_col).cast("long"), col(text_col)).mapInArrow(run, kind)
 
 
+def owners(steps: bytes) -> np.ndarray:
+    """For each hash of a row, the place of its document in the batch."""
+    return np.cumsum(np.frombuffer(steps, np.uint16), dtype=np.int64)
+
+
 def count_bucket(table: pa.Table) -> pa.Table:
     """Replace each hash by the number of documents that have it, up to 255."""
     parts = [np.frombuffer(h, np.uint32) for h in table["hashes"].to_pylist()]
@@ -130,16 +160,15 @@ def count_bucket(table: pa.Table) -> pa.Table:
 def gather_batch(table: pa.Table, least: float) -> pa.Table:
     """One row per document: id, own hash, number of hashes, and their counts if at least that share is found elsewhere."""
     table = table.sort_by("bucket")
-    counts = [np.frombuffer(h, np.uint8) for h in table["hashes"].to_pylist()]
-    sizes = np.stack([np.frombuffer(s, np.int32) for s in table["sizes"].to_pylist()])
-    ends = np.cumsum(sizes, axis=1)
     ids, marks = table["ids"][0].as_py(), table["marks"][0].as_py()
-    kept = []
-    for d in range(len(ids)):
-        own = np.concatenate([c[e[d] - s[d] : e[d]] for c, s, e in zip(counts, sizes, ends)])
-        kept.append(own.tobytes() if np.count_nonzero(own > 1) >= max(1, least * len(own)) else None)
+    owner = np.concatenate([owners(s) for s in table["steps"].to_pylist()])
+    counts = np.frombuffer(b"".join(table["hashes"].to_pylist()), np.uint8)[np.argsort(owner, kind="stable")]
+    sizes = np.bincount(owner, minlength=len(ids))
+    kept = [
+        own.tobytes() if np.count_nonzero(own > 1) >= max(1, least * len(own)) else None for own in np.split(counts, np.cumsum(sizes)[:-1])
+    ]
     return pa.table(
-        {"id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int64()), "n": sizes.sum(axis=0).astype(np.int64), "counts": pa.array(kept, pa.binary())}
+        {"id": pa.array(ids, pa.int64()), "mark": pa.array(marks, pa.int64()), "n": sizes.astype(np.int64), "counts": pa.array(kept, pa.binary())}
     )
 
 
