@@ -1,5 +1,6 @@
 """Streaming jobs over tables split into several files: results equal the batch reports, restarts included."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
@@ -58,6 +59,22 @@ def test_corpus_totals_stream(spark, sf001, scratch):
     assert _rows(got, cols) == _rows(reports.corpus_totals(spark, sf001), cols)
 
 
+@pytest.mark.parametrize(
+    "report, table, key, written",
+    [
+        ("census_stream", "odata_pages", "page_id", "census/batch=*"),
+    ],
+)
+def test_small_files_share_a_micro_batch(spark, scratch, monkeypatch, report, table, key, written):
+    source, data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001"), os.path.join(scratch, "data")
+    _split(source, data, table, 6, key)
+    if report == "corpus_ingest_stream":
+        _ingest_tables(source, data)
+    monkeypatch.setattr("doccorpus.session.work_dir", lambda spark, name: os.path.join(scratch, "out"))
+    assert getattr(reports, report)(spark, data).count() > 0
+    assert len(glob.glob(os.path.join(scratch, "out", written))) == 1
+
+
 def test_extraction_stream(spark, sf001, scratch):
     data = os.path.join(scratch, "data")
     _split(sf001, data, "raw_docs", 3, "fetch_id")
