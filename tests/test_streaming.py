@@ -63,6 +63,7 @@ def test_corpus_totals_stream(spark, sf001, scratch):
     "report, table, key, written",
     [
         ("census_stream", "odata_pages", "page_id", "census/batch=*"),
+        ("corpus_totals_stream", "text_files", "file_id", "totals/batch=*"),
         ("corpus_ingest_stream", "odata_pages", "page_id", "results/run_id=*"),
     ],
 )
