@@ -8,6 +8,7 @@ from math import floor, log
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
@@ -80,6 +81,19 @@ def test_encoder_equals_the_library(tokenizer):
         assert np.frombuffer(encode(text), np.int32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids, text
 
 
+def test_batches_equal_the_library_and_keep_few_words(tokenizer, monkeypatch):
+    monkeypatch.setattr(token_files, "CACHED", 50)
+    encode = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    words = [f"{made_up(k, 3)}{'abcdefghij'[k % 10]}{'klmnopq'[k % 7]}" for k in range(300)]
+    texts = [made_up(k) for k in range(3000)] + [None, "", " ".join(words), "\n".join(words)]
+    for at in range(0, len(texts), 200):
+        part = texts[at : at + 200]
+        ids, sizes = encode.batch(pa.array(part, pa.string()), 5)
+        found = np.split(ids.to_numpy(), np.cumsum(sizes)[:-1])
+        assert [list(f) for f in found] == [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 5] for t in part]
+    assert all(len(kept) <= 50 for kept in (encode.pieces, *encode.after.values()))
+
+
 def test_token_files_hold_the_stream_and_give_any_part_of_it(spark, tokenizer, scratch):
     texts = {k: made_up(k, 60) for k in range(300)} | {7: None, 8: "", 9: "word " * 30_000}
     rows = [(i, t, 5, "x") for i, t in texts.items()]
