@@ -145,3 +145,10 @@ def test_running_sums_equal_a_window_on_many_rows(spark):
     want = df.select("k", (F.row_number().over(order) - 1).alias("n"), F.sum("v").over(order).alias("s"))
     got = running_sums(df, ["g"], ["k"], ["v"], num_ranges=23)
     assert got.join(want, "k").filter("row_index = n and cum_v = s").count() == 300_000
+
+
+def test_running_sums_keep_the_ranges_of_a_group_in_many_tasks(spark):
+    from doccorpus.operators.prefix import running_sums
+
+    df = spark.range(5000).selectExpr("'one' as g", "id as k", "1 as v")
+    assert running_sums(df, ["g"], ["k"], ["v"], num_ranges=40).rdd.getNumPartitions() == 40
