@@ -3,6 +3,7 @@
 import os
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -10,7 +11,7 @@ from doccorpus.operators import extraction as ex
 from doccorpus.operators import pages as page_ops
 from doccorpus.operators.census import census
 from doccorpus.sources import archive, tables
-from doccorpus.sources.files import write_named_files
+from doccorpus.sources.files import NamedFilesWriter, write_named_files
 
 
 def test_page_files_round_trip(spark, sf001, scratch):
@@ -63,3 +64,14 @@ def test_named_files_reach_plain_paths_and_uris_alike(spark, scratch):
         assert found == {"a/1.txt", "b c.txt"}
     with pytest.raises(Exception, match="nowhere"):
         write_named_files(files, "nowhere://host/folder")
+
+
+def test_named_files_are_written_from_arrow_batches(scratch):
+    paths = pa.array(["a/x.txt", "b.txt", None, "c.txt"])
+    for folder, contents in (("text", pa.array(["שלום", "", "x", None])), ("bytes", pa.array(["שלום".encode(), b"", b"x", None]))):
+        root = os.path.join(scratch, folder)
+        batch = pa.RecordBatch.from_arrays([paths, contents], names=["rel_path", "content"])
+        done = NamedFilesWriter(root).write(iter([batch, batch]))
+        assert (done.n_files, done.n_bytes) == (4, 16)
+        assert open(os.path.join(root, "a", "x.txt"), encoding="utf-8").read() == "שלום"
+        assert sorted(os.listdir(root)) == ["a", "b.txt"]
